@@ -99,3 +99,35 @@ def create_if_absent(df: DataFrame, path: str) -> bool:
 
 def count_rows(df: DataFrame) -> int:
     return int(df.agg(F.count(F.lit(1))).first()[0])
+
+
+class BatchVersions:
+    """A current-state table kept by a streaming ``foreachBatch`` sink.
+
+    Micro-batch ``n`` writes the whole new state to ``<root>/batch=<n>`` and then
+    records ``n`` under ``<root>/_commits``. The state before batch ``n`` is the newest
+    committed version below ``n``, so replaying a batch after a restart rewrites the
+    same version from the same input and changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> list[int]:
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/_commits").select("batch_id").distinct().collect()
+        except Exception as exc:  # nothing committed yet
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return []
+            raise
+        return sorted(int(r[0]) for r in rows)
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        ids = [b for b in self.committed() if before is None or b < before]
+        return self.spark.read.parquet(f"{self.root}/batch={ids[-1]}") if ids else None
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        (self.spark.createDataFrame([(batch_id,)], "batch_id long")
+         .write.mode("overwrite").parquet(f"{self.root}/_commits/batch={batch_id}"))
