@@ -51,3 +51,36 @@ def daily_landing_volume(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"),
         F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
         F.count_if(F.col("records").isNull()).alias("empty_files"))
+
+
+# Reference SQL (DuckDB dialect, over views named as the landed tables) used in tests.
+EMPTY_LANDED_FILES_SQL = """
+SELECT f.file_name, f.source, f.modified_at, f.size_bytes
+FROM feed_files f
+WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT file_name, 'users' AS source FROM user_feed
+                 UNION ALL SELECT file_name, 'cards' FROM card_feed
+                 UNION ALL SELECT file_name, 'transactions' FROM txn_feed) r
+  WHERE r.file_name = f.file_name AND r.source = f.source)
+"""
+
+LATE_LANDING_FILES_SQL = """
+SELECT file_name, source, CAST(regexp_extract(file_name, '^[^/]*/[^/]*/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE)
+         AS drop_date,
+       modified_at,
+       CAST(CAST(modified_at AS DATE) - CAST(regexp_extract(file_name, '^[^/]*/[^/]*/([0-9-]{10})/', 1) AS DATE)
+            AS INTEGER) AS days_late
+FROM feed_files
+WHERE CAST(modified_at AS DATE) > CAST(regexp_extract(file_name, '^[^/]*/[^/]*/([0-9-]{10})/', 1) AS DATE)
+"""
+
+DAILY_LANDING_VOLUME_SQL = """
+WITH r AS (SELECT file_name, 'users' AS source, count(*) AS n FROM user_feed GROUP BY 1
+           UNION ALL SELECT file_name, 'cards', count(*) FROM card_feed GROUP BY 1
+           UNION ALL SELECT file_name, 'transactions', count(*) FROM txn_feed GROUP BY 1)
+SELECT f.source, CAST(f.modified_at AS DATE) AS landing_date, count(*) AS files,
+       CAST(sum(f.size_bytes) AS BIGINT) AS bytes, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS records,
+       count(*) FILTER (WHERE r.n IS NULL) AS empty_files
+FROM feed_files f LEFT JOIN r ON r.file_name = f.file_name AND r.source = f.source
+GROUP BY 1, 2
+"""

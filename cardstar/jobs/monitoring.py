@@ -105,3 +105,63 @@ def compute_usage(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == "FAILED").alias("failed"))
 
 
+
+
+# Reference SQL (DuckDB dialect, over a view named task_runs) used to test the reports.
+RECENT_TASK_RUNS_SQL = """
+SELECT DISTINCT event_id, task_key, job_id, run_id, compute, period_start_time, table_name, status
+FROM task_runs
+WHERE period_start_time >= TIMESTAMPTZ '2024-04-23 00:00:00+00'
+  AND period_start_time < TIMESTAMPTZ '2024-04-30 00:00:00+00'
+"""
+
+FAILED_TASK_SUMMARY_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM task_runs)
+SELECT job_id, task_key, table_name, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'FAILED') AS failures,
+       arg_max(status, (period_start_time, event_id)) AS last_status,
+       max(period_start_time) FILTER (WHERE status = 'FAILED') AS last_failure
+FROM ev GROUP BY job_id, task_key, table_name
+"""
+
+DAILY_RECORDS_PROCESSED_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM task_runs)
+SELECT table_name, CAST(period_start_time AS DATE) AS day,
+       CAST(coalesce(sum(records_processed), 0) AS BIGINT) AS records,
+       count(*) AS attempts, count(DISTINCT job_id) AS jobs
+FROM ev WHERE status = 'SUCCESS' GROUP BY 1, 2
+"""
+
+COMPUTE_USAGE_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM task_runs WHERE period_end_time IS NOT NULL)
+SELECT compute, CAST(period_start_time AS DATE) AS day,
+       sum(epoch_us(period_end_time) - epoch_us(period_start_time)) / 1e6 AS task_seconds,
+       count(*) AS attempts, count(*) FILTER (WHERE status = 'FAILED') AS failed
+FROM ev GROUP BY 1, 2
+"""
+
+RUN_OUTCOMES_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM task_runs),
+last AS (
+  SELECT job_id, run_id, task_key, table_name, arg_max(status, (period_start_time, event_id)) AS s
+  FROM ev GROUP BY ALL),
+lf AS (SELECT job_id, run_id, bool_or(s = 'FAILED') AS last_failed FROM last GROUP BY ALL)
+SELECT ev.job_id, ev.run_id, min(period_start_time) AS run_start,
+       CASE WHEN count(*) FILTER (WHERE period_end_time IS NULL) > 0 THEN NULL
+            ELSE max(period_end_time) END AS run_end,
+       count(*) AS attempts, count(*) FILTER (WHERE status = 'FAILED') AS failed_attempts,
+       CASE WHEN bool_or(status = 'RUNNING') THEN 'RUNNING'
+            WHEN any_value(lf.last_failed) THEN 'FAILED' ELSE 'SUCCESS' END AS outcome
+FROM ev JOIN lf USING (job_id, run_id) GROUP BY ev.job_id, ev.run_id
+"""
+
+STALE_TABLES_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM task_runs WHERE period_start_time < TIMESTAMPTZ '2024-04-30 00:00:00+00'),
+last AS (SELECT job_id, table_name, max(period_end_time) FILTER (WHERE status = 'SUCCESS') AS last_success
+         FROM ev GROUP BY ALL)
+SELECT job_id, table_name, last_success,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2024-04-30 00:00:00+00') - epoch_us(last_success)) / 3600e6) AS BIGINT)
+         AS hours_since
+FROM last
+WHERE last_success IS NULL OR last_success < TIMESTAMPTZ '2024-04-29 00:00:00+00'
+"""

@@ -139,3 +139,76 @@ def unparseable_field_report(spark: SparkSession, folder: str) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the parsing rules, used to test the Spark jobs.
+def sql_int(text: str, type_name: str = "INTEGER") -> str:
+    t = f"trim({text})"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {type_name}) END"
+
+
+def sql_decimal(text: str) -> str:
+    t = f"trim({text})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def sql_money(text: str, strip: str = "$,") -> str:
+    cleaned = text
+    for ch in strip:
+        cleaned = f"replace({cleaned}, '{ch}', '')"
+    return sql_decimal(cleaned)
+
+
+def sql_flag(text: str) -> str:
+    w = f"lower(trim({text}))"
+    return (f"CASE WHEN {w} IN ('true','t','yes','y','1') THEN true "
+            f"WHEN {w} IN ('false','f','no','n','0') THEN false END")
+
+
+def sql_timestamp(text: str) -> str:
+    t = f"trim({text})"
+    pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?"
+    return (f"CASE WHEN regexp_full_match({t}, '{pattern}') "
+            f"THEN TRY_CAST(replace({t}, 'T', ' ') || '+00' AS TIMESTAMPTZ) END")
+
+
+def sql_typed(spec: FeedSpec, leaf) -> str:
+    raw = f"{spec.root}.{leaf.path}"
+    return {"int": sql_int(raw), "long": sql_int(raw, "BIGINT"), "decimal": sql_decimal(raw),
+            "money": sql_money(raw, leaf.strip), "flag": sql_flag(raw),
+            "timestamp": sql_timestamp(raw)}.get(leaf.kind, raw)
+
+
+def sql_flatten(spec: FeedSpec) -> str:
+    cols = ",\n  ".join(f"{sql_typed(spec, leaf)} AS {leaf.name}" for leaf in spec.leaves)
+    return f"SELECT file_name, file_modified_at,\n  {cols}\nFROM {spec.feed_table}"
+
+
+FLATTEN_USERS_SQL = sql_flatten(USERS)
+FLATTEN_CARDS_SQL = sql_flatten(CARDS)
+FLATTEN_TRANSACTIONS_SQL = sql_flatten(TRANSACTIONS).replace("transaction.", "\"transaction\".")
+
+PARSE_ID_TEXT_SQL = "SELECT field, text, " + sql_int("text") + """ AS value, count(*) AS occurrences FROM (
+  SELECT 'customer_id' AS field, customer.id AS text FROM user_feed
+  UNION ALL SELECT 'card_id', card.id FROM card_feed
+  UNION ALL SELECT 'card_client_id', card.client_id FROM card_feed
+  UNION ALL SELECT 'transaction_id', "transaction".id FROM txn_feed
+  UNION ALL SELECT 'client_id', "transaction".client.client_id FROM txn_feed
+  UNION ALL SELECT 'txn_card_id', "transaction".client.card_id FROM txn_feed
+  UNION ALL SELECT 'merchant_id', "transaction".merchant.merchant_id FROM txn_feed) t
+GROUP BY field, text"""
+
+PARSE_CARD_FLAGS_SQL = "SELECT field, text, " + sql_flag("text") + """ AS value, count(*) AS occurrences FROM (
+  SELECT 'has_chip' AS field, card.details.has_chip AS text FROM card_feed
+  UNION ALL SELECT 'card_on_dark_web', card.security.card_on_dark_web FROM card_feed) t
+GROUP BY field, text"""
+
+PARSE_MONEY_TEXT_SQL = ("SELECT field, text, CASE WHEN field = 'credit_limit' THEN " + sql_money("text", "$,%")
+                        + " ELSE " + sql_money("text") + """ END AS value, count(*) AS occurrences FROM (
+  SELECT 'total_debt' AS field, customer.financial.total_debt AS text FROM user_feed
+  UNION ALL SELECT 'yearly_income', customer.financial.yearly_income FROM user_feed
+  UNION ALL SELECT 'per_capita_income', customer.financial.per_capita_income FROM user_feed
+  UNION ALL SELECT 'credit_limit', card.history.credit_limit FROM card_feed
+  UNION ALL SELECT 'amount', "transaction".amount FROM txn_feed) t
+WHERE text IS NOT NULL GROUP BY field, text""")

@@ -10,7 +10,7 @@ from cardstar.operators.conform import conform_cards, conform_transactions
 from cardstar.operators.quality import rule_metrics
 from cardstar.operators.scd1 import latest_per_key
 from cardstar.plans.history import Warehouse, per_run_state, record_order
-from cardstar.specs import CARDS, SILVER_RULES_BY_TABLE, TRANSACTIONS_DATA_COLUMNS, USERS, FeedSpec
+from cardstar.specs import CARDS, SILVER_RULES_BY_TABLE, TRANSACTIONS, TRANSACTIONS_DATA_COLUMNS, USERS, FeedSpec
 
 
 def silver_transactions_validated(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,3 +139,34 @@ def newest_transactions(spark: SparkSession, folder: str, n: int = 200) -> DataF
     rows = Warehouse(spark, folder).transactions_data
     top = rows.select("transaction_id").distinct().orderBy(F.desc("transaction_id")).limit(n)
     return rows.join(F.broadcast(top), "transaction_id", "left_semi").select(*TRANSACTIONS_DATA_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the current-state tables, used to test the jobs.
+def _run_stamp_sql(ts: str) -> str:
+    return (f"greatest(date_trunc('day', {ts} - INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND) + INTERVAL 30 HOUR, "
+            "TIMESTAMPTZ '2024-03-01 06:00:00+00')")
+
+
+def _latest_sql(flat_sql: str, spec: FeedSpec) -> str:
+    from cardstar.plans.history import record_order
+    order = ", ".join(["run_as_of DESC"] + [f"{c} DESC NULLS LAST" for c in record_order(spec)])
+    cols = ", ".join(spec.columns)
+    return (f"WITH flat AS (SELECT *, {_run_stamp_sql('file_modified_at')} AS run_as_of FROM ({flat_sql}) f)\n"
+            f"SELECT {cols}, modifiedDate FROM (SELECT {cols}, run_as_of AS modifiedDate, "
+            f"row_number() OVER (PARTITION BY {spec.key} ORDER BY {order}) AS rn "
+            f"FROM flat WHERE {spec.key} IS NOT NULL) t WHERE rn = 1")
+
+
+def _sql_flatten(spec: FeedSpec) -> str:
+    from cardstar.jobs.parsing import sql_flatten
+    return sql_flatten(spec)
+
+
+SILVER_CUSTOMERS_SCD1_SQL = _latest_sql(_sql_flatten(USERS), USERS)
+
+SILVER_TRANSACTIONS_VALIDATED_SQL = (
+    "SELECT transaction_id, transaction_date, amount, client_id AS customer_id, card_id, use_chip, merchant_id, "
+    f"{_run_stamp_sql('file_modified_at')} AS modifiedDate FROM ("
+    + _sql_flatten(TRANSACTIONS).replace("transaction.", '"transaction".') + ") f "
+    "WHERE transaction_id IS NOT NULL AND client_id IS NOT NULL AND card_id IS NOT NULL "
+    "AND merchant_id IS NOT NULL")

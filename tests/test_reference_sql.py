@@ -1,0 +1,63 @@
+"""Spark jobs against reference SQL run by DuckDB over the same Parquet tables."""
+
+import math
+
+import duckdb
+import pytest
+
+from cardstar.jobs import landing, monitoring, parsing, silver
+
+CASES = [
+    ("flatten_users", parsing.flatten_users, parsing.FLATTEN_USERS_SQL),
+    ("flatten_cards", parsing.flatten_cards, parsing.FLATTEN_CARDS_SQL),
+    ("flatten_transactions", parsing.flatten_transactions, parsing.FLATTEN_TRANSACTIONS_SQL),
+    ("parse_id_text", parsing.parse_id_text, parsing.PARSE_ID_TEXT_SQL),
+    ("parse_card_flags", parsing.parse_card_flags, parsing.PARSE_CARD_FLAGS_SQL),
+    ("parse_money_text", parsing.parse_money_text, parsing.PARSE_MONEY_TEXT_SQL),
+    ("silver_customers_scd1", silver.silver_customers_scd1, silver.SILVER_CUSTOMERS_SCD1_SQL),
+    ("silver_transactions_validated", silver.silver_transactions_validated,
+     silver.SILVER_TRANSACTIONS_VALIDATED_SQL),
+    ("empty_landed_files", landing.empty_landed_files, landing.EMPTY_LANDED_FILES_SQL),
+    ("late_landing_files", landing.late_landing_files, landing.LATE_LANDING_FILES_SQL),
+    ("daily_landing_volume", landing.daily_landing_volume, landing.DAILY_LANDING_VOLUME_SQL),
+    ("recent_task_runs", monitoring.recent_task_runs, monitoring.RECENT_TASK_RUNS_SQL),
+    ("failed_task_summary", monitoring.failed_task_summary, monitoring.FAILED_TASK_SUMMARY_SQL),
+    ("daily_records_processed", monitoring.daily_records_processed, monitoring.DAILY_RECORDS_PROCESSED_SQL),
+    ("compute_usage", monitoring.compute_usage, monitoring.COMPUTE_USAGE_SQL),
+    ("run_outcomes", monitoring.run_outcomes, monitoring.RUN_OUTCOMES_SQL),
+    ("stale_tables", monitoring.stale_tables, monitoring.STALE_TABLES_SQL),
+]
+
+TABLES = ("user_feed", "card_feed", "txn_feed", "feed_files", "task_runs")
+
+
+def _norm(value):
+    if hasattr(value, "tzinfo") and value.tzinfo is not None:
+        return value.replace(tzinfo=None)
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 6)
+    return value
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    folder = f"{data_dir}/sf0.01"
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con, folder
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, duck, name, job, sql):
+    con, folder = duck
+    got = job(spark, folder)
+    want = con.execute(sql).fetchall()
+    cols = [d[0] for d in con.description]
+    assert [c.lower() for c in cols] == [c.lower() for c in got.columns]
+    assert _rows(got.collect()) == _rows(want)
