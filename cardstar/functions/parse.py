@@ -91,18 +91,19 @@ def parse_timestamp(col: Column | str) -> Column:
     """ISO-like date-time text read as UTC, whatever the session time zone.
 
     Accepts 'YYYY-MM-DD', optionally followed by a space or 'T' and 'HH:MM' or
-    'HH:MM:SS' with an optional fraction. Impossible dates or times give null.
+    'HH:MM:SS' with an optional fraction. Impossible dates or times give null. After
+    the shape check the fields are split once and assembled with
+    ``try_make_timestamp``, so each row pays for two regular-expression passes.
     """
     text = F.trim(_text(col))
+    parts = F.split(F.regexp_replace(text, "[-T:]", " "), " ")
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_TEXT, i)
+    def part(i: int, default: str | None = None) -> Column:
+        value = F.try_element_at(parts, F.lit(i))
+        return value if default is None else F.coalesce(value, F.lit(default))
 
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4))
-    minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5))
-    second = F.when(part(6) == "", F.lit("0")).otherwise(part(6))
     stamp = F.try_make_timestamp(
         part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-        hour.try_cast("int"), minute.try_cast("int"), second.try_cast("decimal(16,6)"),
-        F.lit("UTC"))
+        part(4, "0").try_cast("int"), part(5, "0").try_cast("int"),
+        part(6, "0").try_cast("decimal(16,6)"), F.lit("UTC"))
     return F.when(text.rlike(TIMESTAMP_TEXT), stamp)

@@ -60,19 +60,23 @@ def first_loads(rows: DataFrame, id_col: str = "transaction_id",
 
 
 def link_history(fact: DataFrame, dim: DataFrame, link: LinkSpec,
-                 load_col: str = "modifiedDate") -> DataFrame:
+                 load_col: str = "modifiedDate", carry: dict[str, str] | None = None) -> DataFrame:
     """Fill one link in one pass, as load-by-load key filling would have left it.
 
     With ``R`` the later of the row's load time and the first start of its key, the
     key is the version valid at ``R``; a business key without versions stays null.
     This is an equi-join on the business key with a range condition, so the version
-    lookup never pairs rows of different keys.
+    lookup never pairs rows of different keys. ``carry`` maps version columns to
+    output names, so a star query takes the linked version's attributes from this
+    same join instead of joining again on the surrogate key.
     """
+    carry = carry or {}
     w = Window.partitionBy(link.dim_key)
     versions = dim.select(
         F.col(link.dim_key).alias("_dk"), F.col("surrogate_key").alias("_sk"),
         F.col("start_date").alias("_start"), F.col("end_date").alias("_end"),
-        F.min("start_date").over(w).alias("_first"))
+        F.min("start_date").over(w).alias("_first"),
+        *[F.col(src).alias(dst) for src, dst in carry.items()])
     at = F.greatest(F.col(load_col), F.col("_first"))
     cond = ((F.col(link.fact_key) == F.col("_dk")) & (F.col("_start") <= at) & (at < F.col("_end")))
     return (fact.join(versions, cond, "left")

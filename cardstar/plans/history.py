@@ -27,6 +27,11 @@ from cardstar.specs import (
     CARDS, DIMENSIONS_BY_NAME, FACT_LINKS, MERCHANT_COLUMNS, SILVER_RULES_BY_TABLE, TRANSACTIONS,
     USERS, FeedSpec, Schedule)
 
+STAR_COLUMNS = ("transaction_id", "transaction_date", "amount", "customer_id", "card_id", "merchant_id",
+                "customer_version_start", "credit_score", "yearly_income",
+                "card_version_start", "card_brand", "card_type", "card_on_dark_web",
+                "merchant_version_start", "merchant_city", "merchant_state", "mcc")
+
 # Within-run tie-break of merchant rows: latest transaction, then landing, then values.
 MERCHANT_ORDER = ("transaction_date", "transaction_id", "file_modified_at", "file_name",
                   "merchant_city", "merchant_state", "zip", "mcc")
@@ -148,8 +153,28 @@ class Warehouse:
 
     @cached_property
     def star_transactions(self) -> DataFrame:
-        fact = self.fact_transactions
-        star = star_join(fact, {
+        """Facts with the attributes of the versions their keys name.
+
+        The same as :func:`star_join` of the fact with the three dimensions on their
+        surrogate keys; the attributes are carried out of the linking join itself,
+        which saves three shuffles of the fact.
+        """
+        carry = {
+            "customer_sk": {"start_date": "customer_version_start", "credit_score": "credit_score",
+                            "yearly_income": "yearly_income"},
+            "card_sk": {"start_date": "card_version_start", "card_brand": "card_brand", "card_type": "card_type",
+                        "card_on_dark_web": "card_on_dark_web"},
+            "merchant_sk": {"start_date": "merchant_version_start", "merchant_city": "merchant_city",
+                            "merchant_state": "merchant_state", "mcc": "mcc"},
+        }
+        fact = first_loads(self.transactions_data).drop("use_chip")
+        for link in FACT_LINKS:
+            fact = link_history(fact, self.dimension(link.dimension), link, carry=carry[link.sk_col])
+        return fact.select(*STAR_COLUMNS)
+
+    def star_by_surrogate_keys(self) -> DataFrame:
+        """The star built literally: the fact joined to each dimension on its surrogate key."""
+        star = star_join(self.fact_transactions, {
             "customer_sk": (self.dim_customers, {"start_date": "customer_version_start",
                                                  "credit_score": "credit_score",
                                                  "yearly_income": "yearly_income"}),
@@ -161,8 +186,4 @@ class Warehouse:
                                                  "merchant_state": "merchant_state",
                                                  "mcc": "mcc"}),
         })
-        return star.select(
-            "transaction_id", "transaction_date", "amount", "customer_id", "card_id", "merchant_id",
-            "customer_version_start", "credit_score", "yearly_income",
-            "card_version_start", "card_brand", "card_type", "card_on_dark_web",
-            "merchant_version_start", "merchant_city", "merchant_state", "mcc")
+        return star.select(*STAR_COLUMNS)

@@ -93,3 +93,13 @@ def test_no_python_udf_or_cartesian_in_plans(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_star_carry_equals_surrogate_key_join(spark, data_dir):
+    from cardstar.plans.history import Warehouse
+    wh = Warehouse(spark, f"{data_dir}/sf0.01")
+    cols = list(wh.star_transactions.columns)
+    carried = wh.star_transactions.select(*cols)
+    joined = wh.star_by_surrogate_keys().select(*cols)
+    assert carried.exceptAll(joined).count() == 0
+    assert joined.exceptAll(carried).count() == 0
