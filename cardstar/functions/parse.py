@@ -31,9 +31,19 @@ def _text(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _only(text: Column, allowed: str) -> Column:
+    """True when ``text`` is non-empty and uses only characters of ``allowed``.
+
+    ``translate`` deletes the allowed characters; anything left over is a reason to
+    reject the text. It is far cheaper per row than a regular expression, and the cast
+    that follows enforces the order of sign, digits, point and exponent.
+    """
+    return (F.length(text) > 0) & (F.translate(text, allowed, "") == "")
+
+
 def _integral(col: Column | str, type_name: str) -> Column:
     text = F.trim(_text(col))
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(type_name))
+    return F.when(_only(text, "0123456789+-"), text.try_cast(type_name))
 
 
 def parse_int(col: Column | str) -> Column:
@@ -47,9 +57,13 @@ def parse_long(col: Column | str) -> Column:
 
 
 def parse_decimal(col: Column | str) -> Column:
-    """A signed decimal number with optional fraction and exponent, as a double."""
+    """A signed decimal number with optional fraction and exponent, as a double.
+
+    Only digits, sign, point and exponent letters may appear, which rules out the
+    special words ('NaN', 'Infinity') and suffixes the double cast would accept.
+    """
     text = F.trim(_text(col))
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.when(_only(text, "0123456789+-.eE"), text.try_cast("double"))
 
 
 def parse_money(col: Column | str, strip: str = "$,") -> Column:
@@ -91,19 +105,12 @@ def parse_timestamp(col: Column | str) -> Column:
     """ISO-like date-time text read as UTC, whatever the session time zone.
 
     Accepts 'YYYY-MM-DD', optionally followed by a space or 'T' and 'HH:MM' or
-    'HH:MM:SS' with an optional fraction. Impossible dates or times give null. After
-    the shape check the fields are split once and assembled with
-    ``try_make_timestamp``, so each row pays for two regular-expression passes.
+    'HH:MM:SS' with an optional fraction (kept to microseconds). Impossible dates or
+    times give null. After one shape check the text is completed to full seconds,
+    given an explicit UTC zone and read by Spark's native timestamp cast.
     """
     text = F.trim(_text(col))
-    parts = F.split(F.regexp_replace(text, "[-T:]", " "), " ")
-
-    def part(i: int, default: str | None = None) -> Column:
-        value = F.try_element_at(parts, F.lit(i))
-        return value if default is None else F.coalesce(value, F.lit(default))
-
-    stamp = F.try_make_timestamp(
-        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-        part(4, "0").try_cast("int"), part(5, "0").try_cast("int"),
-        part(6, "0").try_cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(text.rlike(TIMESTAMP_TEXT), stamp)
+    full = (F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00")))
+            .when(F.length(text) == 16, F.concat(text, F.lit(":00")))
+            .otherwise(text))
+    return F.when(text.rlike(TIMESTAMP_TEXT), F.concat(full, F.lit("Z")).try_cast("timestamp"))

@@ -37,9 +37,22 @@ MERCHANT_ORDER = ("transaction_date", "transaction_id", "file_modified_at", "fil
                   "merchant_city", "merchant_state", "zip", "mcc")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the feed folder, stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """A table of the feed folder, stored as ``<folder>/<name>.parquet``.
+
+    A Parquet file is split by row group, so a small table in one large file can
+    arrive in fewer partitions than the cluster has cores, and the per-row parsing
+    that follows would run on a few cores only. With ``spread`` such a scan is
+    redistributed round-robin over the default parallelism (only the columns the
+    query reads are moved); a large table already has enough splits and is left as
+    it is, without a shuffle.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def record_order(spec: FeedSpec) -> list[str]:

@@ -52,3 +52,14 @@ def test_timestamp_rule(spark):
     assert got[2] == dt.datetime(2024, 3, 5)
     assert got[3] is None and got[4] is None and got[6] is None and got[7] is None
     assert got[5] == dt.datetime(2024, 3, 5, 9, 15, 0, 500000)
+
+
+def test_timestamp_rule_ignores_session_zone_and_bad_clock(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = _apply(spark, lambda c: F.unix_micros(parse_timestamp(c)),
+                     ["2024-03-05 09:15:00", "2024-03-05 09:15:60", "2024-03-05 24:00"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got[0] == int(dt.datetime(2024, 3, 5, 9, 15, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert got[1] is None and got[2] is None
