@@ -176,8 +176,8 @@ def fact_insert_new(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: silver rows, rows inserted (unseen ids), rows ignored as known, and
     known rows whose amount or date differs from every stored row of their id."""
     rows = Warehouse(spark, folder).transactions_data
-    w = Window.partitionBy("transaction_id")
-    marked = rows.withColumn("_first", F.min("modifiedDate").over(w))
+    first = rows.groupBy("transaction_id").agg(F.min("modifiedDate").alias("_first"))
+    marked = rows.join(first, "transaction_id")
     stored = (marked.where(F.col("modifiedDate") == F.col("_first"))
               .select("transaction_id", F.col("amount").alias("_a"), F.col("transaction_date").alias("_d"))
               .distinct())

@@ -53,10 +53,14 @@ def fill_surrogate_keys(fact: DataFrame, lookups: dict[str, DataFrame],
 def first_loads(rows: DataFrame, id_col: str = "transaction_id",
                 load_col: str = "modifiedDate") -> DataFrame:
     """Rows a load-by-load insert of unseen ids keeps: those loaded with the earliest
-    load time of their id (all of them when an id repeats within that load)."""
-    w = Window.partitionBy(id_col)
-    return (rows.withColumn("_first", F.min(load_col).over(w))
-            .where(F.col(load_col) == F.col("_first")).drop("_first"))
+    load time of their id (all of them when an id repeats within that load).
+
+    The earliest load per id is a grouped minimum, reduced on the map side, joined
+    back on the id; an id resent very often is a skewed join key, which adaptive
+    execution splits, rather than one window partition on one task.
+    """
+    first = rows.groupBy(id_col).agg(F.min(load_col).alias("_first"))
+    return (rows.join(first, id_col).where(F.col(load_col) == F.col("_first")).drop("_first"))
 
 
 def link_history(fact: DataFrame, dim: DataFrame, link: LinkSpec,
