@@ -42,3 +42,8 @@ def conform_cards(cards: DataFrame) -> DataFrame:
         "expires": parse_month_year(F.col("expires")),
         "acct_open_date": parse_month_year(F.col("acct_open_date")),
     })
+
+
+def conform_customers(bronze: DataFrame, stamp_col: str = "run_as_of") -> DataFrame:
+    """Silver customer shape: the bronze columns plus the load stamp as ``modifiedDate``."""
+    return bronze.withColumn("modifiedDate", F.col(stamp_col))

@@ -40,3 +40,11 @@ def rule_metrics(df: DataFrame, rules: RuleSet, group_cols: tuple[str, ...] = ()
     stack = ", ".join(f"'{n}', `failed__{n}`" for n in names)
     return wide.select(*group_cols, F.lit(rules.table).alias("table_name"), "checked",
                        F.expr(f"stack({len(names)}, {stack}) as (rule, failed)"))
+
+
+def appended_count(df: DataFrame, name: str = "appended"):
+    """Count the rows a write appends without a second pass: returns the frame to
+    write and an ``Observation`` whose ``get["rows"]`` is set once the write ran."""
+    from pyspark.sql import Observation
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation

@@ -50,3 +50,11 @@ def scd1_upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[st
     both = (current.withColumn("_incoming", F.lit(0))
             .unionByName(batch.select(*columns).withColumn("_incoming", F.lit(1))))
     return latest_per_key(both, keys, [sequence_by, "_incoming"]).select(*columns)
+
+
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
+                  batch_col: str | None = None) -> DataFrame:
+    """Optional deduplication: one row per key, within each batch when ``batch_col`` is
+    given (never across batches, so later changes of a key still arrive)."""
+    group = [batch_col, *keys] if batch_col else list(keys)
+    return latest_per_key(df, group, order_by)

@@ -147,3 +147,26 @@ def dimension_as_of(dim: DataFrame, ts) -> DataFrame:
 def active_keys(dim: DataFrame, keys: Sequence[str], sk_name: str) -> DataFrame:
     """Current versions only, as business key and renamed surrogate key."""
     return dim.where(F.col("is_active")).select(*keys, F.col("surrogate_key").alias(sk_name))
+
+
+def row_changed(old: DataFrame, new: DataFrame, keys: Sequence[str], sequence_col: str = "modifiedDate",
+                exclude: Sequence[str] = ()) -> Column:
+    """For a join of ``old`` and ``new`` on the keys: true when any compared column
+    differs null-safely (keys, sequence and SCD2 columns are ignored)."""
+    compare = [c for c in compared_columns(new, keys, sequence_col, exclude) if c in old.columns]
+    return any_differs((old[c], new[c]) for c in compare)
+
+
+def scd2_expire(dim: DataFrame, source: DataFrame, keys: Sequence[str], as_of,
+                sequence_col: str = "modifiedDate", exclude: Sequence[str] = ()) -> DataFrame:
+    """The existing versions after a load: changed ones closed at ``as_of``, the rest as
+    they were. Together with :func:`scd2_new_versions` this is :func:`scd2_apply`."""
+    out = scd2_apply(dim, source, keys, as_of, sequence_col, exclude)
+    return out.where(F.col("start_date") != _ts(as_of))
+
+
+def scd2_new_versions(dim: DataFrame | None, source: DataFrame, keys: Sequence[str], as_of,
+                      sequence_col: str = "modifiedDate", exclude: Sequence[str] = ()) -> DataFrame:
+    """The versions a load opens: new keys and keys whose active version it closes."""
+    out = scd2_apply(dim, source, keys, as_of, sequence_col, exclude)
+    return out.where(F.col("start_date") == _ts(as_of))

@@ -100,3 +100,11 @@ def landing_inventory(spark: SparkSession, landing_root: str, path_segments: int
     return listing.select(F.split(name, "/").getItem(1).alias("source"), name.alias("file_name"),
                           F.col("modificationTime").alias("modified_at"),
                           F.col("length").alias("size_bytes"))
+
+
+def stage_table(spark: SparkSession, source: str, target: str, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Keep an unchanged incremental copy of a Parquet table: rows appended to
+    ``source`` since the last run are appended to ``target`` exactly once."""
+    schema = spark.read.parquet(source).schema
+    return stream_append(table_stream(spark, source, schema), target, checkpoint, trigger)

@@ -103,3 +103,29 @@ def test_star_carry_equals_surrogate_key_join(spark, data_dir):
     joined = wh.star_by_surrogate_keys().select(*cols)
     assert carried.exceptAll(joined).count() == 0
     assert joined.exceptAll(carried).count() == 0
+
+
+def test_expire_and_new_versions_partition_apply(spark):
+    from cardstar.operators.scd2 import scd2_expire, scd2_new_versions
+    target = scd2_initial(spark.createDataFrame([(1, "A", 1), (2, "A", 1)], SCHEMA), ["id"], T0)
+    source = spark.createDataFrame([(1, "B", 2), (2, "A", 2), (3, "C", 1)], SCHEMA)
+    old = scd2_expire(target, source, ["id"], T1, "seq").collect()
+    new = scd2_new_versions(target, source, ["id"], T1, "seq").collect()
+    assert sorted((r.id, r.is_active) for r in old) == [(1, False), (2, True)]
+    assert sorted(r.id for r in new) == [1, 3]
+    whole = scd2_apply(target, source, ["id"], T1, "seq")
+    assert whole.count() == len(old) + len(new)
+
+
+def test_dedupe_within_batches_only(spark):
+    from cardstar.operators.scd1 import dedupe_by_key
+    df = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (1, 2, "c")], "k int, batch int, v string")
+    got = sorted(tuple(r) for r in dedupe_by_key(df, ["k"], ["v"], batch_col="batch").collect())
+    assert got == [(1, 1, "b"), (2, 1, "c")]
+
+
+def test_appended_count_observes_the_write(spark, tmp_path):
+    from cardstar.operators.quality import appended_count
+    df, observed = appended_count(spark.range(17))
+    df.write.parquet(str(tmp_path / "t"))
+    assert observed.get["rows"] == 17
