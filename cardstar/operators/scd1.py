@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,19 +17,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     """One row per key: the row greatest by ``order_by``, compared left to right with
     nulls lowest.
 
-    Implemented as a single grouped ``max_by`` over a struct of the ordering values,
-    so each map task reduces its rows to one per key before the shuffle: a key that
-    holds a large share of all rows never lands on one task in full. ``count_as``
-    adds the number of input rows of each key.
+    ``row_number() = 1`` over the key lets Spark insert a partial group limit before
+    the shuffle: every map task keeps only its best row per key, so a key holding a
+    large share of all rows never reaches one task in full. ``count_as`` adds the
+    number of input rows per key from a separate grouped count (also reduced on the
+    map side) joined back on the key.
     """
-    payload = [c for c in df.columns if c not in keys]
-    order = F.struct(*[_as_col(c).alias(f"o{i}") for i, c in enumerate(order_by)])
-    aggs = [F.max_by(F.struct(*payload), order).alias("_winner")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*keys).agg(*aggs)
-    extra = [count_as] if count_as else []
-    return out.select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in payload], *extra)
+    order = [_as_col(c).desc_nulls_last() for c in order_by]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    best = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    if not count_as:
+        return best
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))
+    return best.join(counts, [best[k].eqNullSafe(counts[k]) for k in keys]).select(
+        *[best[c] for c in df.columns], counts[count_as])
 
 
 def scd1_upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str],

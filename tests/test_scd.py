@@ -121,7 +121,7 @@ def test_dedupe_within_batches_only(spark):
     from cardstar.operators.scd1 import dedupe_by_key
     df = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (1, 2, "c")], "k int, batch int, v string")
     got = sorted(tuple(r) for r in dedupe_by_key(df, ["k"], ["v"], batch_col="batch").collect())
-    assert got == [(1, 1, "b"), (2, 1, "c")]
+    assert got == [(1, 1, "b"), (1, 2, "c")]
 
 
 def test_appended_count_observes_the_write(spark, tmp_path):
