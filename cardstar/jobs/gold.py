@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardstar.functions.keys import differs, open_end
+from cardstar.operators.facts import first_loads, link_history
 from cardstar.operators.scd1 import latest_per_key
 from cardstar.operators.scd2 import active_keys, dimension_as_of, scd2_initial
 from cardstar.plans.history import Warehouse, per_run_state, record_order
@@ -197,19 +198,14 @@ def fact_insert_new(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fill_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows with, per link, the run that filled the key (null if never)."""
+    """Fact rows with, per link, the run that filled the key (null if never), taken
+    from the linking join itself."""
     wh = Warehouse(spark, folder)
-    fact = wh.fact_transactions
-    cols = []
+    fact = first_loads(wh.transactions_data).select("transaction_id", "modifiedDate", *[
+        l.fact_key for l in FACT_LINKS])
     for link in FACT_LINKS:
-        dim = wh.dimension(link.dimension).select(
-            F.col("surrogate_key").alias(f"_sk_{link.sk_col}"),
-            F.col("start_date").alias(f"_vs_{link.sk_col}"),
-            F.min("start_date").over(Window.partitionBy(link.dim_key)).alias(f"_first_{link.sk_col}"))
-        fact = fact.join(dim, F.col(link.sk_col) == F.col(f"_sk_{link.sk_col}"), "left")
-        cols.append(F.when(F.col(link.sk_col).isNotNull(),
-                           F.greatest("modifiedDate", f"_first_{link.sk_col}")).alias(f"fill__{link.sk_col}"))
-    return fact.select("modifiedDate", *cols)
+        fact = link_history(fact, wh.dimension(link.dimension), link, fill_run_as=f"fill__{link.sk_col}")
+    return fact.select("modifiedDate", *[f"fill__{l.sk_col}" for l in FACT_LINKS])
 
 
 def fact_fill_keys(spark: SparkSession, folder: str) -> DataFrame:

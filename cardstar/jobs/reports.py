@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardstar.functions.keys import differs
-from cardstar.plans.history import Warehouse
+from cardstar.operators.scd1 import latest_per_key
+from cardstar.plans.history import MERCHANT_ORDER, Warehouse
 from cardstar.specs import Schedule
 
 
@@ -194,8 +195,6 @@ def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants sent with different attributes within one run, and the city kept."""
-    from cardstar.operators.scd1 import latest_per_key
-    from cardstar.plans.history import MERCHANT_ORDER
     wh = Warehouse(spark, folder)
     rows = wh.merchant_rows
     variants = (rows.select("modifiedDate", "merchant_id", "merchant_city", "merchant_state", "zip", "mcc")

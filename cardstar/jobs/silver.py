@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardstar.functions.keys import any_differs
+from cardstar.jobs.parsing import sql_flatten
 from cardstar.operators.conform import conform_cards, conform_transactions
-from cardstar.operators.quality import rule_metrics
+from cardstar.operators.quality import passes_all, rule_metrics
 from cardstar.operators.scd1 import latest_per_key
 from cardstar.plans.history import Warehouse, per_run_state, record_order
 from cardstar.specs import CARDS, SILVER_RULES_BY_TABLE, TRANSACTIONS, TRANSACTIONS_DATA_COLUMNS, USERS, FeedSpec
@@ -92,7 +93,6 @@ def silver_load_all(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     txn = conform_transactions(wh.transactions)
     rules = SILVER_RULES_BY_TABLE["transactions_data"]
-    from cardstar.operators.quality import passes_all
     facts = (txn.groupBy(F.col("modifiedDate").alias("run_as_of"))
              .agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(~passes_all(rules)).alias("rows_dropped"))
              .select(F.lit("transactions_data").alias("table_name"), "run_as_of", "rows_in", "rows_dropped",
@@ -148,7 +148,6 @@ def _run_stamp_sql(ts: str) -> str:
 
 
 def _latest_sql(flat_sql: str, spec: FeedSpec) -> str:
-    from cardstar.plans.history import record_order
     order = ", ".join(["run_as_of DESC"] + [f"{c} DESC NULLS LAST" for c in record_order(spec)])
     cols = ", ".join(spec.columns)
     return (f"WITH flat AS (SELECT *, {_run_stamp_sql('file_modified_at')} AS run_as_of FROM ({flat_sql}) f)\n"
@@ -158,7 +157,6 @@ def _latest_sql(flat_sql: str, spec: FeedSpec) -> str:
 
 
 def _sql_flatten(spec: FeedSpec) -> str:
-    from cardstar.jobs.parsing import sql_flatten
     return sql_flatten(spec)
 
 

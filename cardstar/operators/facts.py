@@ -64,7 +64,8 @@ def first_loads(rows: DataFrame, id_col: str = "transaction_id",
 
 
 def link_history(fact: DataFrame, dim: DataFrame, link: LinkSpec,
-                 load_col: str = "modifiedDate", carry: dict[str, str] | None = None) -> DataFrame:
+                 load_col: str = "modifiedDate", carry: dict[str, str] | None = None,
+                 fill_run_as: str | None = None) -> DataFrame:
     """Fill one link in one pass, as load-by-load key filling would have left it.
 
     With ``R`` the later of the row's load time and the first start of its key, the
@@ -72,7 +73,8 @@ def link_history(fact: DataFrame, dim: DataFrame, link: LinkSpec,
     This is an equi-join on the business key with a range condition, so the version
     lookup never pairs rows of different keys. ``carry`` maps version columns to
     output names, so a star query takes the linked version's attributes from this
-    same join instead of joining again on the surrogate key.
+    same join instead of joining again on the surrogate key. ``fill_run_as`` names a
+    column for the load that filled the key (``R``; null while the key stays null).
     """
     carry = carry or {}
     w = Window.partitionBy(link.dim_key)
@@ -83,9 +85,10 @@ def link_history(fact: DataFrame, dim: DataFrame, link: LinkSpec,
         *[F.col(src).alias(dst) for src, dst in carry.items()])
     at = F.greatest(F.col(load_col), F.col("_first"))
     cond = ((F.col(link.fact_key) == F.col("_dk")) & (F.col("_start") <= at) & (at < F.col("_end")))
-    return (fact.join(versions, cond, "left")
-            .withColumn(link.sk_col, F.col("_sk"))
-            .drop("_dk", "_sk", "_start", "_end", "_first"))
+    out = fact.join(versions, cond, "left").withColumn(link.sk_col, F.col("_sk"))
+    if fill_run_as:
+        out = out.withColumn(fill_run_as, F.when(F.col("_sk").isNotNull(), at))
+    return out.drop("_dk", "_sk", "_start", "_end", "_first")
 
 
 def star_join(fact: DataFrame, dims: dict[str, tuple[DataFrame, dict[str, str]]]) -> DataFrame:
