@@ -91,7 +91,8 @@ def landing_inventory(spark: SparkSession, landing_root: str, path_segments: int
     """Listing of landed files (source, file_name, modified_at, size_bytes).
 
     Uses the binary-file source with only its metadata columns selected, so file
-    contents are never read.
+    contents are never read. Like every Spark file source it skips zero-length files;
+    use the upstream inventory where empty uploads must be counted.
     """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
                .load(landing_root.rstrip("/")).select("path", "modificationTime", "length"))
