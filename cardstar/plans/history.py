@@ -37,7 +37,7 @@ MERCHANT_ORDER = ("transaction_date", "transaction_id", "file_modified_at", "fil
                   "merchant_city", "merchant_state", "zip", "mcc")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """A table of the feed folder, stored as ``<folder>/<name>.parquet``.
 
     A Parquet file is split by row group, so a small table in one large file can
