@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from cardstar.operators.scd1 import latest_per_key
 from cardstar.operators.scd2 import active_keys, dimension_as_of, scd2_initial
 from cardstar.plans.history import Warehouse, per_run_state, record_order
 from cardstar.plans.runs import landed_files, run_calendar
-from cardstar.specs import DIMENSIONS, FACT_LINKS, USERS, Schedule
+from cardstar.jobs.parsing import sql_flatten
+from cardstar.jobs.silver import SILVER_TRANSACTIONS_VALIDATED_SQL, run_stamp_sql
+from cardstar.specs import CARDS, DIMENSIONS, FACT_LINKS, TRANSACTIONS, USERS, Schedule
 
 FACT_COLUMNS = ("transaction_id", "transaction_date", "amount", "customer_id", "card_id", "use_chip",
                 "merchant_id", "modifiedDate", "customer_sk", "card_sk", "merchant_sk")
@@ -269,3 +272,84 @@ def fact_link_audit(spark: SparkSession, folder: str) -> DataFrame:
             .alias("wrong_business_key"))
             .select(F.lit(link.sk_col).alias("link"), "*"))
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+# Reference SQL (DuckDB dialect, over views named as the landed tables) for the
+# versioned dimensions and the fact, used to test the jobs. It states the same
+# per-key rules in SQL: per-run winners, a version wherever a run's row differs
+# null-safely from the key's previous row, and key filling at max(load, first start).
+def _sk_sql(key: str, start: str) -> str:
+    text = f"CAST({key} AS VARCHAR)"
+    return f"sha256(concat_ws('|', '', length({text}) || ':' || {text}, CAST(epoch_us({start}) AS VARCHAR)))"
+
+
+def _per_run_sql(spec, flat_sql: str, order: list[str], cols: list[str], convert: dict[str, str]) -> str:
+    order_sql = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    select = ", ".join(convert.get(c, c) + (f" AS {c}" if c in convert else "") for c in cols)
+    return (f"WITH flat AS (SELECT *, {run_stamp_sql('file_modified_at')} AS run_as_of FROM ({flat_sql}) f "
+            f"WHERE {spec.key} IS NOT NULL), "
+            f"ranked AS (SELECT *, row_number() OVER (PARTITION BY {spec.key}, run_as_of ORDER BY {order_sql}) AS rn "
+            f"FROM flat) SELECT {select}, run_as_of AS modifiedDate FROM ranked WHERE rn = 1")
+
+
+def _history_sql(per_run: str, key: str, cols: list[str]) -> str:
+    compare = [c for c in cols if c != key]
+    changed = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in compare)
+    all_cols = ", ".join(cols)
+    return (f"WITH per_run AS ({per_run}), "
+            f"marked AS (SELECT *, lag(modifiedDate) OVER w IS NULL OR {changed} AS opens FROM per_run "
+            f"WINDOW w AS (PARTITION BY {key} ORDER BY modifiedDate)), "
+            f"v AS (SELECT * FROM marked WHERE opens) "
+            f"SELECT {_sk_sql(key, 'modifiedDate')} AS surrogate_key, {all_cols}, modifiedDate, "
+            f"lead(modifiedDate) OVER w IS NULL AS is_active, modifiedDate AS start_date, "
+            f"coalesce(lead(modifiedDate) OVER w, TIMESTAMPTZ '3000-01-01 00:00:00+00') AS end_date "
+            f"FROM v WINDOW w AS (PARTITION BY {key} ORDER BY modifiedDate)")
+
+
+def _month_year_sql(col: str) -> str:
+    t = f"trim({col})"
+    m = f"TRY_CAST(regexp_extract({t}, '^([0-9]{{1,2}})/([0-9]{{4}}|[0-9]{{2}})$', 1) AS INTEGER)"
+    y = f"regexp_extract({t}, '^([0-9]{{1,2}})/([0-9]{{4}}|[0-9]{{2}})$', 2)"
+    year = (f"CASE WHEN length({y}) = 4 THEN TRY_CAST({y} AS INTEGER) WHEN TRY_CAST({y} AS INTEGER) >= 69 "
+            f"THEN TRY_CAST({y} AS INTEGER) + 1900 ELSE TRY_CAST({y} AS INTEGER) + 2000 END")
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/([0-9]{{4}}|[0-9]{{2}})') AND {m} BETWEEN 1 AND 12 "
+            f"THEN make_date({year}, {m}, 1) END")
+
+
+_USER_COLS = list(USERS.columns)
+_CARD_COLS = list(CARDS.columns)
+DIM_CUSTOMERS_SQL = _history_sql(
+    _per_run_sql(USERS, sql_flatten(USERS), record_order(USERS), _USER_COLS, {}), "customer_id", _USER_COLS)
+DIM_CARDS_SQL = _history_sql(
+    _per_run_sql(CARDS, sql_flatten(CARDS), record_order(CARDS), _CARD_COLS,
+                 {"expires": _month_year_sql("expires"), "acct_open_date": _month_year_sql("acct_open_date")}),
+    "card_id", _CARD_COLS)
+_MERCHANT_COLS = ["merchant_id", "merchant_city", "merchant_state", "zip", "mcc"]
+DIM_MERCHANTS_SQL = _history_sql(
+    _per_run_sql(replace(TRANSACTIONS, key="merchant_id"),
+                 sql_flatten(TRANSACTIONS).replace("transaction.", '"transaction".'),
+                 ["transaction_date", "transaction_id", "file_modified_at", "file_name", "merchant_city",
+                  "merchant_state", "zip", "mcc"], _MERCHANT_COLS, {}),
+    "merchant_id", _MERCHANT_COLS)
+
+
+def _fact_sql() -> str:
+    links = [("customer_sk", "customer_id", DIM_CUSTOMERS_SQL, "customer_id"),
+             ("card_sk", "card_id", DIM_CARDS_SQL, "card_id"),
+             ("merchant_sk", "merchant_id", DIM_MERCHANTS_SQL, "merchant_id")]
+    ctes = [f"silver AS ({SILVER_TRANSACTIONS_VALIDATED_SQL})",
+            "fact AS (SELECT * FROM silver s WHERE modifiedDate = "
+            "(SELECT min(modifiedDate) FROM silver x WHERE x.transaction_id = s.transaction_id))"]
+    joins, cols = [], []
+    for i, (sk, fk, dim_sql, dk) in enumerate(links):
+        ctes.append(f"d{i} AS (SELECT {dk} AS k, surrogate_key, start_date, end_date, "
+                    f"min(start_date) OVER (PARTITION BY {dk}) AS first_start FROM ({dim_sql}) q)")
+        at = f"greatest(f.modifiedDate, d{i}.first_start)"
+        joins.append(f"LEFT JOIN d{i} ON d{i}.k = f.{fk} AND d{i}.start_date <= {at} AND {at} < d{i}.end_date")
+        cols.append(f"d{i}.surrogate_key AS {sk}")
+    return ("WITH " + ", ".join(ctes) + " SELECT f.transaction_id, f.transaction_date, f.amount, f.customer_id, "
+            "f.card_id, f.use_chip, f.merchant_id, f.modifiedDate, " + ", ".join(cols) + " FROM fact f "
+            + " ".join(joins))
+
+
+GOLD_FACT_LOAD_SQL = _fact_sql()

@@ -142,7 +142,7 @@ def newest_transactions(spark: SparkSession, folder: str, n: int = 200) -> DataF
 
 
 # Reference SQL (DuckDB dialect) for the current-state tables, used to test the jobs.
-def _run_stamp_sql(ts: str) -> str:
+def run_stamp_sql(ts: str) -> str:
     return (f"greatest(date_trunc('day', {ts} - INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND) + INTERVAL 30 HOUR, "
             "TIMESTAMPTZ '2024-03-01 06:00:00+00')")
 
@@ -150,7 +150,7 @@ def _run_stamp_sql(ts: str) -> str:
 def _latest_sql(flat_sql: str, spec: FeedSpec) -> str:
     order = ", ".join(["run_as_of DESC"] + [f"{c} DESC NULLS LAST" for c in record_order(spec)])
     cols = ", ".join(spec.columns)
-    return (f"WITH flat AS (SELECT *, {_run_stamp_sql('file_modified_at')} AS run_as_of FROM ({flat_sql}) f)\n"
+    return (f"WITH flat AS (SELECT *, {run_stamp_sql('file_modified_at')} AS run_as_of FROM ({flat_sql}) f)\n"
             f"SELECT {cols}, modifiedDate FROM (SELECT {cols}, run_as_of AS modifiedDate, "
             f"row_number() OVER (PARTITION BY {spec.key} ORDER BY {order}) AS rn "
             f"FROM flat WHERE {spec.key} IS NOT NULL) t WHERE rn = 1")
@@ -164,7 +164,7 @@ SILVER_CUSTOMERS_SCD1_SQL = _latest_sql(_sql_flatten(USERS), USERS)
 
 SILVER_TRANSACTIONS_VALIDATED_SQL = (
     "SELECT transaction_id, transaction_date, amount, client_id AS customer_id, card_id, use_chip, merchant_id, "
-    f"{_run_stamp_sql('file_modified_at')} AS modifiedDate FROM ("
+    f"{run_stamp_sql('file_modified_at')} AS modifiedDate FROM ("
     + _sql_flatten(TRANSACTIONS).replace("transaction.", '"transaction".') + ") f "
     "WHERE transaction_id IS NOT NULL AND client_id IS NOT NULL AND card_id IS NOT NULL "
     "AND merchant_id IS NOT NULL")

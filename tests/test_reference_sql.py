@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from cardstar.jobs import landing, monitoring, parsing, silver
+from cardstar.jobs import gold, landing, monitoring, parsing, silver
 
 CASES = [
     ("flatten_users", parsing.flatten_users, parsing.FLATTEN_USERS_SQL),
@@ -26,6 +26,10 @@ CASES = [
     ("compute_usage", monitoring.compute_usage, monitoring.COMPUTE_USAGE_SQL),
     ("run_outcomes", monitoring.run_outcomes, monitoring.RUN_OUTCOMES_SQL),
     ("stale_tables", monitoring.stale_tables, monitoring.STALE_TABLES_SQL),
+    ("gold_dim_customers_scd2", gold.gold_dim_customers_scd2, gold.DIM_CUSTOMERS_SQL),
+    ("gold_dim_cards_scd2", gold.gold_dim_cards_scd2, gold.DIM_CARDS_SQL),
+    ("gold_dim_merchants_scd2", gold.gold_dim_merchants_scd2, gold.DIM_MERCHANTS_SQL),
+    ("gold_fact_load", gold.gold_fact_load, gold.GOLD_FACT_LOAD_SQL),
 ]
 
 TABLES = ("user_feed", "card_feed", "txn_feed", "feed_files", "task_runs")
