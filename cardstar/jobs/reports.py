@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardstar.functions.keys import differs
+from cardstar.jobs import silver as silver_jobs
+from cardstar.jobs.gold import GOLD_FACT_LOAD_SQL
 from cardstar.operators.scd1 import latest_per_key
 from cardstar.plans.history import MERCHANT_ORDER, Warehouse
 from cardstar.specs import Schedule
@@ -281,3 +283,55 @@ def approx_amount_quantiles_by_mcc(spark: SparkSession, folder: str, accuracy: i
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("mcc").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "mcc", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB dialect) for reports over the fact and current-state tables,
+# built on the reference SQL of those tables; used to test the jobs.
+def _with_fact(body: str) -> str:
+    return f"WITH fact AS ({GOLD_FACT_LOAD_SQL}) {body}"
+
+
+CUSTOMER_SPEND_SUMMARY_SQL = _with_fact(
+    "SELECT customer_id, count(*) AS transactions, coalesce(sum(amount), 0.0) AS spend, "
+    "min(transaction_date) AS first_purchase, max(transaction_date) AS last_purchase, "
+    "count(DISTINCT date_trunc('month', transaction_date)) AS active_months, count(DISTINCT card_id) AS cards "
+    "FROM fact GROUP BY customer_id")
+
+MONTHLY_ACTIVE_CARDS_SQL = _with_fact(
+    "SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(DISTINCT card_id) AS cards, "
+    "count(DISTINCT customer_id) AS customers, count(DISTINCT merchant_id) AS merchants, count(*) AS transactions "
+    "FROM fact WHERE transaction_date IS NOT NULL GROUP BY 1")
+
+REFUNDS_BY_MERCHANT_SQL = _with_fact(
+    "SELECT merchant_id, count(*) FILTER (WHERE amount < 0) AS refunds, sum(amount) FILTER (WHERE amount < 0) "
+    "AS refund_total, count(*) AS transactions, count(*) FILTER (WHERE amount < 0) / count(*) AS refund_share "
+    "FROM fact GROUP BY merchant_id HAVING count(*) FILTER (WHERE amount < 0) > 0")
+
+AMOUNT_OUTLIERS_PER_CARD_SQL = _with_fact(
+    "SELECT f.transaction_id, f.card_id, f.amount, s.m AS card_mean, s.sd AS card_std, "
+    "(f.amount - s.m) / s.sd AS z FROM fact f JOIN (SELECT card_id, avg(amount) AS m, stddev_pop(amount) AS sd "
+    "FROM fact WHERE amount IS NOT NULL GROUP BY card_id HAVING count(*) >= 10) s ON s.card_id = f.card_id "
+    "WHERE f.amount IS NOT NULL AND s.sd > 0 AND f.amount > s.m + 4 * s.sd")
+
+ORPHAN_TRANSACTIONS_SQL = (
+    f"WITH s AS ({silver_jobs.SILVER_TRANSACTIONS_VALIDATED_SQL}), "
+    f"c AS ({silver_jobs.SILVER_CUSTOMERS_SCD1_SQL}), k AS ({silver_jobs.SILVER_CARDS_SCD1_SQL}) "
+    "SELECT s.transaction_id, s.customer_id, s.card_id, s.modifiedDate, "
+    "s.customer_id NOT IN (SELECT customer_id FROM c) AS missing_customer, "
+    "s.card_id NOT IN (SELECT card_id FROM k) AS missing_card FROM s "
+    "WHERE s.customer_id NOT IN (SELECT customer_id FROM c) OR s.card_id NOT IN (SELECT card_id FROM k)")
+
+CARD_HOLDER_MISMATCH_SQL = (
+    f"WITH s AS ({silver_jobs.SILVER_TRANSACTIONS_VALIDATED_SQL}), k AS ({silver_jobs.SILVER_CARDS_SCD1_SQL}) "
+    "SELECT s.transaction_id, s.card_id, s.customer_id, k.client_id AS card_holder, s.amount "
+    "FROM s JOIN k ON k.card_id = s.card_id WHERE k.client_id IS DISTINCT FROM s.customer_id")
+
+GENDER_SPELLING_REPORT_SQL = (
+    f"SELECT gender, upper(trim(gender)) AS normalized, count(*) AS customers "
+    f"FROM ({silver_jobs.SILVER_CUSTOMERS_SCD1_SQL}) c GROUP BY gender")
+
+CHIP_USAGE_MIX_SQL = (
+    f"WITH s AS ({silver_jobs.SILVER_TRANSACTIONS_VALIDATED_SQL}), "
+    "g AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, use_chip, count(*) AS transactions "
+    "FROM s GROUP BY 1, 2) SELECT month, use_chip, transactions, "
+    "transactions / sum(transactions) OVER (PARTITION BY month) AS share FROM g")

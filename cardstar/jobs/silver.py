@@ -168,3 +168,49 @@ SILVER_TRANSACTIONS_VALIDATED_SQL = (
     + _sql_flatten(TRANSACTIONS).replace("transaction.", '"transaction".') + ") f "
     "WHERE transaction_id IS NOT NULL AND client_id IS NOT NULL AND card_id IS NOT NULL "
     "AND merchant_id IS NOT NULL")
+
+
+def _flat_stamped_sql(spec: FeedSpec) -> str:
+    flat = sql_flatten(spec)
+    if spec is TRANSACTIONS:
+        flat = flat.replace("transaction.", '"transaction".')
+    return f"SELECT *, {run_stamp_sql('file_modified_at')} AS run_as_of FROM ({flat}) f"
+
+
+def _month_year_text_sql(col: str) -> str:
+    t = f"trim({col})"
+    pat = "'^([0-9]{1,2})/([0-9]{4}|[0-9]{2})$'"
+    m = f"TRY_CAST(regexp_extract({t}, {pat}, 1) AS INTEGER)"
+    y = f"regexp_extract({t}, {pat}, 2)"
+    year = (f"CASE WHEN length({y}) = 4 THEN TRY_CAST({y} AS INTEGER) WHEN TRY_CAST({y} AS INTEGER) >= 69 "
+            f"THEN TRY_CAST({y} AS INTEGER) + 1900 ELSE TRY_CAST({y} AS INTEGER) + 2000 END")
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/([0-9]{{4}}|[0-9]{{2}})') AND {m} BETWEEN 1 AND 12 "
+            f"THEN make_date({year}, {m}, 1) END")
+
+
+def _cards_current_sql() -> str:
+    order = ", ".join(["run_as_of DESC"] + [f"{c} DESC NULLS LAST" for c in record_order(CARDS)])
+    cols = [(_month_year_text_sql(c) + f" AS {c}") if c in ("expires", "acct_open_date") else c
+            for c in CARDS.columns]
+    return (f"WITH flat AS ({_flat_stamped_sql(CARDS)}) SELECT {', '.join(cols)}, modifiedDate FROM ("
+            f"SELECT *, run_as_of AS modifiedDate, row_number() OVER (PARTITION BY card_id ORDER BY {order}) AS rn "
+            f"FROM flat WHERE card_id IS NOT NULL) t WHERE rn = 1")
+
+
+SILVER_CARDS_SCD1_SQL = _cards_current_sql()
+
+SILVER_MERCHANTS_SCD1_SQL = (
+    f"WITH flat AS ({_flat_stamped_sql(TRANSACTIONS)}) "
+    "SELECT merchant_id, merchant_city, merchant_state, zip, mcc, run_as_of AS modifiedDate FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY run_as_of DESC, "
+    "transaction_date DESC NULLS LAST, transaction_id DESC NULLS LAST, file_modified_at DESC, file_name DESC, "
+    "merchant_city DESC NULLS LAST, merchant_state DESC NULLS LAST, zip DESC NULLS LAST, mcc DESC NULLS LAST) AS rn "
+    "FROM flat WHERE merchant_id IS NOT NULL) t WHERE rn = 1")
+
+MERCHANT_CHANGE_FEED_SQL = (
+    f"SELECT merchant_id, merchant_city, merchant_state, zip, mcc, run_as_of AS modifiedDate, transaction_date, "
+    f"transaction_id FROM ({_flat_stamped_sql(TRANSACTIONS)}) f WHERE merchant_id IS NOT NULL")
+
+NEWEST_TRANSACTIONS_SQL = (
+    f"WITH s AS ({SILVER_TRANSACTIONS_VALIDATED_SQL}) SELECT * FROM s WHERE transaction_id IN ("
+    "SELECT DISTINCT transaction_id FROM s ORDER BY transaction_id DESC LIMIT 200)")

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from cardstar.jobs import gold, landing, monitoring, parsing, silver
+from cardstar.jobs import gold, landing, monitoring, parsing, reports, silver
 
 CASES = [
     ("flatten_users", parsing.flatten_users, parsing.FLATTEN_USERS_SQL),
@@ -30,6 +30,18 @@ CASES = [
     ("gold_dim_cards_scd2", gold.gold_dim_cards_scd2, gold.DIM_CARDS_SQL),
     ("gold_dim_merchants_scd2", gold.gold_dim_merchants_scd2, gold.DIM_MERCHANTS_SQL),
     ("gold_fact_load", gold.gold_fact_load, gold.GOLD_FACT_LOAD_SQL),
+    ("silver_cards_scd1", silver.silver_cards_scd1, silver.SILVER_CARDS_SCD1_SQL),
+    ("silver_merchants_scd1", silver.silver_merchants_scd1, silver.SILVER_MERCHANTS_SCD1_SQL),
+    ("merchant_change_feed", silver.merchant_change_feed, silver.MERCHANT_CHANGE_FEED_SQL),
+    ("newest_transactions", silver.newest_transactions, silver.NEWEST_TRANSACTIONS_SQL),
+    ("customer_spend_summary", reports.customer_spend_summary, reports.CUSTOMER_SPEND_SUMMARY_SQL),
+    ("monthly_active_cards", reports.monthly_active_cards, reports.MONTHLY_ACTIVE_CARDS_SQL),
+    ("refunds_by_merchant", reports.refunds_by_merchant, reports.REFUNDS_BY_MERCHANT_SQL),
+    ("amount_outliers_per_card", reports.amount_outliers_per_card, reports.AMOUNT_OUTLIERS_PER_CARD_SQL),
+    ("orphan_transactions", reports.orphan_transactions, reports.ORPHAN_TRANSACTIONS_SQL),
+    ("card_holder_mismatch", reports.card_holder_mismatch, reports.CARD_HOLDER_MISMATCH_SQL),
+    ("gender_spelling_report", reports.gender_spelling_report, reports.GENDER_SPELLING_REPORT_SQL),
+    ("chip_usage_mix", reports.chip_usage_mix, reports.CHIP_USAGE_MIX_SQL),
 ]
 
 TABLES = ("user_feed", "card_feed", "txn_feed", "feed_files", "task_runs")
