@@ -8,4 +8,6 @@ same code runs as a daily incremental job, as a Structured Streaming job, or as
 one-pass rebuild of the whole history.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["session", "specs"]
