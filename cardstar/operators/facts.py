@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardstar.functions.memo import per_application
 from cardstar.specs import LinkSpec
 
 
@@ -63,6 +64,19 @@ def first_loads(rows: DataFrame, id_col: str = "transaction_id",
     return (rows.join(first, id_col).where(F.col(load_col) == F.col("_first")).drop("_first"))
 
 
+@per_application
+def _link_exprs(link: LinkSpec, load_col: str, carry: tuple[tuple[str, str], ...]):
+    w = Window.partitionBy(link.dim_key)
+    version_cols = [
+        F.col(link.dim_key).alias("_dk"), F.col("surrogate_key").alias("_sk"),
+        F.col("start_date").alias("_start"), F.col("end_date").alias("_end"),
+        F.min("start_date").over(w).alias("_first"),
+        *[F.col(src).alias(dst) for src, dst in carry]]
+    at = F.greatest(F.col(load_col), F.col("_first"))
+    cond = (F.col(link.fact_key) == F.col("_dk")) & (F.col("_start") <= at) & (at < F.col("_end"))
+    return version_cols, cond, at
+
+
 def link_history(fact: DataFrame, dim: DataFrame, link: LinkSpec,
                  load_col: str = "modifiedDate", carry: dict[str, str] | None = None,
                  fill_run_as: str | None = None) -> DataFrame:
@@ -76,15 +90,9 @@ def link_history(fact: DataFrame, dim: DataFrame, link: LinkSpec,
     same join instead of joining again on the surrogate key. ``fill_run_as`` names a
     column for the load that filled the key (``R``; null while the key stays null).
     """
-    carry = carry or {}
-    w = Window.partitionBy(link.dim_key)
-    versions = dim.select(
-        F.col(link.dim_key).alias("_dk"), F.col("surrogate_key").alias("_sk"),
-        F.col("start_date").alias("_start"), F.col("end_date").alias("_end"),
-        F.min("start_date").over(w).alias("_first"),
-        *[F.col(src).alias(dst) for src, dst in carry.items()])
-    at = F.greatest(F.col(load_col), F.col("_first"))
-    cond = ((F.col(link.fact_key) == F.col("_dk")) & (F.col("_start") <= at) & (at < F.col("_end")))
+    carry_items = tuple(sorted((carry or {}).items()))
+    version_cols, cond, at = _link_exprs(link, load_col, carry_items)
+    versions = dim.select(*version_cols)
     out = fact.join(versions, cond, "left").withColumn(link.sk_col, F.col("_sk"))
     if fill_run_as:
         out = out.withColumn(fill_run_as, F.when(F.col("_sk").isNotNull(), at))

@@ -34,6 +34,22 @@ def raw_leaf(spec: FeedSpec, leaf: Leaf) -> Column:
     return F.col(f"{spec.root}.{leaf.path}")
 
 
+_TYPED: dict[tuple[str, FeedSpec], list[Column]] = {}
+
+
+def typed_columns(spec: FeedSpec) -> list[Column]:
+    """The typed, renamed column expressions of a feed.
+
+    Expressions are unresolved, so one list serves every frame of the feed; it is
+    built once per Spark application, which saves many driver round trips per query.
+    """
+    from pyspark import SparkContext
+    key = (SparkContext.getOrCreate().applicationId, spec)
+    if key not in _TYPED:
+        _TYPED[key] = [typed_leaf(leaf, raw_leaf(spec, leaf)).alias(leaf.name) for leaf in spec.leaves]
+    return _TYPED[key]
+
+
 def flatten(raw: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = CARRIED) -> DataFrame:
     """Map nested paths to flat, renamed, typed columns in a single projection.
 
@@ -42,8 +58,7 @@ def flatten(raw: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = CARRIED) ->
     one row per input row and the projection fuses with the scan.
     """
     kept = [F.col(c) for c in carry if c in raw.columns]
-    typed = [typed_leaf(leaf, raw_leaf(spec, leaf)).alias(leaf.name) for leaf in spec.leaves]
-    return raw.select(*kept, *typed)
+    return raw.select(*kept, *typed_columns(spec))
 
 
 def flatten_users(raw: DataFrame) -> DataFrame:

@@ -7,11 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardstar.functions.memo import per_application
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@per_application
+def _rank_by_names(keys: tuple[str, ...], order_by: tuple[str, ...]) -> Column:
+    order = [F.col(c).desc_nulls_last() for c in order_by]
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
                    count_as: str | None = None) -> DataFrame:
     """One row per key: the row greatest by ``order_by``, compared left to right with
@@ -23,9 +31,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     number of input rows per key from a separate grouped count (also reduced on the
     map side) joined back on the key.
     """
-    order = [_as_col(c).desc_nulls_last() for c in order_by]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    best = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    if all(isinstance(c, str) for c in order_by):
+        rank = _rank_by_names(tuple(keys), tuple(order_by))
+    else:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(
+            *[_as_col(c).desc_nulls_last() for c in order_by]))
+    best = df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
     if not count_as:
         return best
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardstar.functions.keys import any_differs, open_end, surrogate_key
+from cardstar.functions.memo import per_application
 from cardstar.specs import SCD2_COLUMNS
 
 
@@ -116,6 +117,20 @@ def scd2_changes(dim: DataFrame, source: DataFrame, keys: Sequence[str],
     return j.select(*keys, changed.alias("changed_columns"))
 
 
+@per_application
+def _history_exprs(keys: tuple[str, ...], sequence_col: str, compare: tuple[str, ...],
+                   columns: tuple[str, ...]) -> tuple[Column, list[Column]]:
+    w = Window.partitionBy(*keys).orderBy(sequence_col)
+    first = F.lag(F.col(sequence_col)).over(w).isNull()
+    changed = first | any_differs((F.col(c), F.lag(F.col(c)).over(w)) for c in compare)
+    next_start = F.lead(F.col(sequence_col)).over(w)
+    select = [surrogate_key(list(keys), F.col(sequence_col)).alias("surrogate_key"),
+              *[F.col(c) for c in columns],
+              next_start.isNull().alias("is_active"), F.col(sequence_col).alias("start_date"),
+              F.coalesce(next_start, open_end()).alias("end_date")]
+    return changed, select
+
+
 def scd2_history(snapshots: DataFrame, keys: Sequence[str], sequence_col: str = "modifiedDate",
                  exclude: Sequence[str] = ()) -> DataFrame:
     """Rebuild a versioned dimension in one pass from its per-load source rows.
@@ -127,15 +142,9 @@ def scd2_history(snapshots: DataFrame, keys: Sequence[str], sequence_col: str =
     key's rows: one shuffle on the key, with at most one row per key and load.
     """
     compare = compared_columns(snapshots, keys, sequence_col, exclude)
-    w = Window.partitionBy(*keys).orderBy(sequence_col)
-    first = F.lag(F.col(sequence_col)).over(w).isNull()
-    changed = first | any_differs((F.col(c), F.lag(F.col(c)).over(w)) for c in compare)
+    changed, select = _history_exprs(tuple(keys), sequence_col, tuple(compare), tuple(snapshots.columns))
     versions = snapshots.withColumn("_opens", changed).where(F.col("_opens")).drop("_opens")
-    next_start = F.lead(F.col(sequence_col)).over(w)
-    return versions.select(
-        surrogate_key(list(keys), F.col(sequence_col)).alias("surrogate_key"), *snapshots.columns,
-        next_start.isNull().alias("is_active"), F.col(sequence_col).alias("start_date"),
-        F.coalesce(next_start, open_end()).alias("end_date"))
+    return versions.select(*select)
 
 
 def dimension_as_of(dim: DataFrame, ts) -> DataFrame:

@@ -37,7 +37,8 @@ MERCHANT_ORDER = ("transaction_date", "transaction_id", "file_modified_at", "fil
                   "merchant_city", "merchant_state", "zip", "mcc")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False,
+               schema=None) -> DataFrame:
     """A table of the feed folder, stored as ``<folder>/<name>.parquet``.
 
     A Parquet file is split by row group, so a small table in one large file can
@@ -45,9 +46,11 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     that follows would run on a few cores only. With ``spread`` such a scan is
     redistributed round-robin over the default parallelism (only the columns the
     query reads are moved); a large table already has enough splits and is left as
-    it is, without a shuffle.
+    it is, without a shuffle. A declared ``schema`` skips reading file footers to
+    infer one.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
@@ -90,7 +93,7 @@ class Warehouse:
         self.schedule = schedule
 
     def feed(self, spec: FeedSpec) -> DataFrame:
-        return read_table(self.spark, self.folder, spec.feed_table)
+        return read_table(self.spark, self.folder, spec.feed_table, schema=spec.feed_schema())
 
     def bronze(self, spec: FeedSpec) -> DataFrame:
         """Flattened rows of a feed, each with the run that took its file."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,12 @@ class FeedSpec:
 
         return StructType([StructField(self.root, build(self.root, [l.path for l in self.leaves]), True)])
 
+    def feed_schema(self) -> StructType:
+        """Schema of a landed-records table: file name, landing time, nested record."""
+        return StructType([StructField("file_name", StringType(), True),
+                           StructField("file_modified_at", TimestampType(), True),
+                           *self.raw_schema().fields])
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
