@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cardstar.functions.keys import differs
 from cardstar.jobs import silver as silver_jobs
-from cardstar.jobs.gold import GOLD_FACT_LOAD_SQL
+from cardstar.jobs.gold import DIM_MERCHANTS_SQL, GOLD_FACT_LOAD_SQL
+from cardstar.jobs.parsing import FLATTEN_TRANSACTIONS_SQL
 from cardstar.operators.scd1 import latest_per_key
 from cardstar.plans.history import MERCHANT_ORDER, Warehouse
 from cardstar.specs import Schedule
@@ -335,3 +336,37 @@ CHIP_USAGE_MIX_SQL = (
     "g AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, use_chip, count(*) AS transactions "
     "FROM s GROUP BY 1, 2) SELECT month, use_chip, transactions, "
     "transactions / sum(transactions) OVER (PARTITION BY month) AS share FROM g")
+
+DUPLICATE_TRANSACTION_IDS_SQL = (
+    "WITH t AS (" + FLATTEN_TRANSACTIONS_SQL + ") "
+    "SELECT transaction_id, count(*) AS rows, count(DISTINCT file_name) AS files, count(DISTINCT amount) AS amounts, "
+    "min(file_modified_at) AS first_landed, max(file_modified_at) AS last_landed, "
+    "count(*) - count(DISTINCT (transaction_id, transaction_date, amount, client_id, card_id, use_chip, merchant_id, "
+    "merchant_city, merchant_state, zip, mcc, errors)) AS exact_repeats "
+    "FROM t WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1")
+
+ERROR_REASON_COUNTS_SQL = (
+    "WITH t AS (" + FLATTEN_TRANSACTIONS_SQL + "), "
+    "all_chip AS (SELECT use_chip, count(*) AS n FROM t GROUP BY use_chip), "
+    "r AS (SELECT DISTINCT rowid_ AS rid, use_chip, card_id, trim(x) AS reason FROM "
+    "(SELECT row_number() OVER () AS rowid_, use_chip, card_id, unnest(string_split(errors, ',')) AS x "
+    "FROM t WHERE errors IS NOT NULL) s WHERE trim(x) <> '') "
+    "SELECT r.reason, r.use_chip, count(*) AS transactions, count(DISTINCT r.card_id) AS cards, "
+    "count(*) / any_value(a.n) AS share FROM r JOIN all_chip a ON a.use_chip IS NOT DISTINCT FROM r.use_chip "
+    "GROUP BY r.reason, r.use_chip")
+
+TOP_MERCHANTS_BY_SPEND_SQL = (
+    f"WITH fact AS ({GOLD_FACT_LOAD_SQL}), d AS ({DIM_MERCHANTS_SQL}), "
+    "m AS (SELECT merchant_id, coalesce(sum(amount), 0.0) AS spend, count(*) AS transactions FROM fact "
+    "GROUP BY merchant_id ORDER BY spend DESC, merchant_id ASC LIMIT 20) "
+    "SELECT CAST(row_number() OVER (ORDER BY spend DESC, m.merchant_id ASC) AS INTEGER) AS rank, m.merchant_id, "
+    "spend, transactions, d.merchant_city FROM m LEFT JOIN d ON d.merchant_id = m.merchant_id AND d.is_active")
+
+CUSTOMER_DEBT_AND_SPEND_SQL = (
+    f"WITH fact AS ({GOLD_FACT_LOAD_SQL}), c AS ({silver_jobs.SILVER_CUSTOMERS_SCD1_SQL}), "
+    "s AS (SELECT customer_id, count(*) AS n, sum(amount) AS spend FROM fact "
+    "WHERE transaction_date >= TIMESTAMPTZ '2024-01-30 00:00:00+00' "
+    "AND transaction_date < TIMESTAMPTZ '2024-04-29 00:00:00+00' GROUP BY customer_id) "
+    "SELECT c.customer_id, CASE WHEN c.yearly_income <> 0 THEN c.total_debt / c.yearly_income END AS debt_to_income, "
+    "coalesce(s.n, 0) AS transactions_90d, coalesce(s.spend, 0.0) AS spend_90d "
+    "FROM c LEFT JOIN s ON s.customer_id = c.customer_id")

@@ -214,3 +214,34 @@ MERCHANT_CHANGE_FEED_SQL = (
 NEWEST_TRANSACTIONS_SQL = (
     f"WITH s AS ({SILVER_TRANSACTIONS_VALIDATED_SQL}) SELECT * FROM s WHERE transaction_id IN ("
     "SELECT DISTINCT transaction_id FROM s ORDER BY transaction_id DESC LIMIT 200)")
+
+RULE_VIOLATION_COUNTS_SQL = (
+    f"WITH t AS ({_flat_stamped_sql(TRANSACTIONS)}), c AS ({_flat_stamped_sql(CARDS)}), "
+    f"u AS ({_flat_stamped_sql(USERS)}) "
+    "SELECT 'transactions_data' AS table_name, r AS rule, count(*) AS checked, count(*) FILTER (WHERE f) AS failed "
+    "FROM (SELECT unnest(['rule_1', 'rule_2', 'rule_3', 'rule_4', 'any']) AS r, "
+    "unnest([transaction_id IS NULL, client_id IS NULL, card_id IS NULL, merchant_id IS NULL, "
+    "transaction_id IS NULL OR client_id IS NULL OR card_id IS NULL OR merchant_id IS NULL]) AS f FROM t) x "
+    "GROUP BY r "
+    "UNION ALL SELECT 'merchants_data', r, count(*), count(*) FILTER (WHERE merchant_id IS NULL) FROM t, "
+    "(SELECT unnest(['merchant_id', 'any']) AS r) GROUP BY r "
+    "UNION ALL SELECT 'cards_data', r, count(*), count(*) FILTER (WHERE card_id IS NULL) FROM c, "
+    "(SELECT unnest(['card_id', 'any']) AS r) GROUP BY r "
+    "UNION ALL SELECT 'customers_data', r, count(*), count(*) FILTER (WHERE customer_id IS NULL) FROM u, "
+    "(SELECT unnest(['customer_id', 'any']) AS r) GROUP BY r")
+
+LATEST_CARD_RECORD_SQL = (
+    f"WITH flat AS (SELECT * FROM ({_flat_stamped_sql(CARDS)}) q WHERE card_id IS NOT NULL), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in record_order(CARDS))
+    + ") AS rn, count(*) OVER (PARTITION BY card_id) AS records FROM flat) "
+    "SELECT card_id, file_name, file_modified_at, "
+    + ", ".join(c for c in CARDS.columns if c != "card_id")
+    + ", records FROM ranked WHERE rn = 1")
+
+DEDUPE_BATCH_BY_KEY_SQL = (
+    f"WITH flat AS (SELECT * FROM ({_flat_stamped_sql(USERS)}) q WHERE customer_id IS NOT NULL), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY run_as_of, customer_id ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in record_order(USERS))
+    + ") AS rn, count(*) OVER (PARTITION BY run_as_of, customer_id) AS records FROM flat) "
+    "SELECT run_as_of, customer_id, file_name AS kept_file_name, records FROM ranked WHERE rn = 1")

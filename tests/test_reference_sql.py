@@ -42,6 +42,13 @@ CASES = [
     ("card_holder_mismatch", reports.card_holder_mismatch, reports.CARD_HOLDER_MISMATCH_SQL),
     ("gender_spelling_report", reports.gender_spelling_report, reports.GENDER_SPELLING_REPORT_SQL),
     ("chip_usage_mix", reports.chip_usage_mix, reports.CHIP_USAGE_MIX_SQL),
+    ("rule_violation_counts", silver.rule_violation_counts, silver.RULE_VIOLATION_COUNTS_SQL),
+    ("latest_card_record", silver.latest_card_record, silver.LATEST_CARD_RECORD_SQL),
+    ("dedupe_batch_by_key", silver.dedupe_batch_by_key, silver.DEDUPE_BATCH_BY_KEY_SQL),
+    ("duplicate_transaction_ids", reports.duplicate_transaction_ids, reports.DUPLICATE_TRANSACTION_IDS_SQL),
+    ("error_reason_counts", reports.error_reason_counts, reports.ERROR_REASON_COUNTS_SQL),
+    ("top_merchants_by_spend", reports.top_merchants_by_spend, reports.TOP_MERCHANTS_BY_SPEND_SQL),
+    ("customer_debt_and_spend", reports.customer_debt_and_spend, reports.CUSTOMER_DEBT_AND_SPEND_SQL),
 ]
 
 TABLES = ("user_feed", "card_feed", "txn_feed", "feed_files", "task_runs")
