@@ -14,6 +14,8 @@ from cardstar.operators.scd1 import latest_per_key
 from cardstar.operators.scd2 import active_keys, dimension_as_of, scd2_initial
 from cardstar.plans.history import Warehouse, per_run_state, record_order
 from cardstar.plans.runs import landed_files, run_calendar
+from cardstar.session import fresh_folder
+from cardstar.sources.tables import create_if_absent
 from cardstar.jobs.parsing import sql_flatten
 from cardstar.jobs.silver import SILVER_TRANSACTIONS_VALIDATED_SQL, run_stamp_sql
 from cardstar.specs import CARDS, DIMENSIONS, FACT_LINKS, TRANSACTIONS, USERS, Schedule
@@ -70,15 +72,25 @@ def gold_dimensions_load(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("active_after", F.sum("opened_new").over(cumulative).cast("bigint"))
 
 
-def scd2_initial_load(spark: SparkSession, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
+def scd2_initial_load(spark: SparkSession, folder: str, schedule: Schedule = Schedule(),
+                      target: str | None = None) -> DataFrame:
     """First load of the customer dimension from the current-state table after the
-    first daily run: every customer becomes an open version."""
+    first daily run: every customer becomes an open version.
+
+    The dimension is created at ``target`` (a new folder under the shared root when
+    omitted) only if nothing is stored there; a second attempt writes nothing. The
+    stored dimension is returned.
+    """
     wh = Warehouse(spark, folder, schedule)
     first = F.to_timestamp(F.lit(schedule.first_run))
     rows = wh.users.where((F.col("run_as_of") == first) & F.col("customer_id").isNotNull())
     latest = latest_per_key(rows, ["customer_id"], ["run_as_of", *record_order(USERS)])
     source = latest.select(*USERS.columns, F.col("run_as_of").alias("modifiedDate"))
-    return scd2_initial(source, ["customer_id"], schedule.first_run)
+    initial = scd2_initial(source, ["customer_id"], schedule.first_run)
+    target = target or fresh_folder(spark, "dim-customers-initial")
+    create_if_absent(initial, target)
+    create_if_absent(initial, target)  # the target exists now: nothing is written
+    return spark.read.parquet(target)
 
 
 def dimension_change_detect(spark: SparkSession, folder: str) -> DataFrame:

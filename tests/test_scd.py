@@ -129,3 +129,14 @@ def test_appended_count_observes_the_write(spark, tmp_path):
     df, observed = appended_count(spark.range(17))
     df.write.parquet(str(tmp_path / "t"))
     assert observed.get["rows"] == 17
+
+
+def test_initial_load_created_once(spark, data_dir, tmp_path):
+    from cardstar.jobs.gold import scd2_initial_load
+    target = str(tmp_path / "dim")
+    first = scd2_initial_load(spark, f"{data_dir}/sf0.01", target=target)
+    n = first.count()
+    again = scd2_initial_load(spark, f"{data_dir}/sf0.01", target=target)
+    assert again.count() == n and n > 0
+    assert again.where("is_active").count() == n
+    assert again.select("surrogate_key").distinct().count() == n
