@@ -150,14 +150,17 @@ def _integrity(dim: DataFrame, name: str, keys: tuple[str, ...]) -> DataFrame:
         F.count(F.lit(1)).alias("versions"), F.count_if(~F.col("is_active")).alias("closed"),
         F.count_if("is_active").alias("active"), F.max(F.col("_gap").cast("int")).alias("gap"))
     dup = (dim.groupBy("surrogate_key").count().where(F.col("count") > 1)
-           .agg(F.count(F.lit(1)).alias("duplicate_surrogates")).withColumn("dimension", F.lit(name)))
+           .agg(F.count(F.lit(1)).alias("duplicate_surrogates")))
     summary = per_key.agg(
         F.count(F.lit(1)).alias("keys"), F.sum("versions").cast("bigint").alias("versions"),
         F.sum("closed").cast("bigint").alias("closed"),
         F.count_if(F.col("active") != 1).alias("bad_active"),
         F.count_if(F.col("gap") == 1).alias("bad_intervals"))
-    return (summary.withColumn("dimension", F.lit(name)).join(dup, "dimension", "left")
-            .select("dimension", "keys", "versions", "closed", "bad_active",
+    # two one-row aggregates side by side: union them and take each column's value
+    both = summary.unionByName(dup, allowMissingColumns=True)
+    cols = ["keys", "versions", "closed", "bad_active", "bad_intervals", "duplicate_surrogates"]
+    return (both.agg(*[F.max(c).alias(c) for c in cols])
+            .select(F.lit(name).alias("dimension"), "keys", "versions", "closed", "bad_active",
                     "bad_intervals", "duplicate_surrogates"))
 
 
