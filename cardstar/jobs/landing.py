@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from cardstar.plans.history import read_table
 from cardstar.plans.runs import landed_files
+from cardstar.session import use_utc
 from cardstar.specs import FEEDS
 
 
 def records_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Records per landed file of every feed (source, file_name, records)."""
-    frames = [read_table(spark, folder, spec.feed_table).groupBy("file_name")
+    frames = [read_table(use_utc(spark), folder, spec.feed_table).groupBy("file_name")
               .agg(F.count(F.lit(1)).alias("records")).withColumn("source", F.lit(spec.source))
               for spec in FEEDS]
     out = frames[0]

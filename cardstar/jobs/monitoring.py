@@ -11,10 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardstar.session import use_utc
+
 
 def task_events(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events of the task log ``task_runs``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/task_runs.parquet").dropDuplicates()
+    return use_utc(spark).read.parquet(f"{folder.rstrip('/')}/task_runs.parquet").dropDuplicates()
 
 
 def _ts(value: dt.datetime) -> F.Column:

@@ -23,6 +23,7 @@ from cardstar.operators.flatten import flatten
 from cardstar.operators.quality import drop_invalid
 from cardstar.operators.scd1 import latest_per_key
 from cardstar.operators.scd2 import scd2_history
+from cardstar.session import use_utc
 from cardstar.specs import (
     CARDS, DIMENSIONS_BY_NAME, FACT_LINKS, MERCHANT_COLUMNS, SILVER_RULES_BY_TABLE, TRANSACTIONS,
     USERS, FeedSpec, Schedule)
@@ -88,7 +89,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schedule: Schedule = Schedule()):
-        self.spark = spark
+        self.spark = use_utc(spark)
         self.folder = folder
         self.schedule = schedule
 

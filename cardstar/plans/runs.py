@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstar.functions.keys import run_stamp
+from cardstar.session import use_utc
 from cardstar.specs import Schedule
 
 
@@ -21,4 +22,4 @@ def run_calendar(landed: DataFrame, landed_col: str, schedule: Schedule = Schedu
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of landed files, ``feed_files``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/feed_files.parquet")
+    return use_utc(spark).read.parquet(f"{folder.rstrip('/')}/feed_files.parquet")

@@ -29,6 +29,14 @@ def build_session(master: str | None = None, app_name: str = "cardstar",
     return builder.getOrCreate()
 
 
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Pin the session time zone to UTC: run stamps, day and month buckets and the
+    validity bounds of the warehouse are all stated in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -75,3 +75,16 @@ def test_fact_keeps_first_load_of_each_id(spark, data_dir):
     # loads that repeat an id keep every copy of the first load only
     per_id = fact.groupBy("transaction_id").agg(F.countDistinct("modifiedDate").alias("loads"))
     assert per_id.where("loads > 1").count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    from cardstar.jobs import landing
+    folder = f"{data_dir}/sf0.01"
+    jobs = (landing.late_landing_files, monitoring.daily_records_processed, silver.silver_load_all)
+    want = [sorted(tuple(r) for r in job(spark, folder).collect()) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [sorted(tuple(r) for r in job(spark, folder).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
