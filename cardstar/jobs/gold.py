@@ -289,7 +289,7 @@ def fact_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
-# Reference SQL (DuckDB dialect, over views named as the landed tables) for the
+# Expected-result SQL (DuckDB dialect, over views named as the landed tables) for the
 # versioned dimensions and the fact, used to test the jobs. It states the same
 # per-key rules in SQL: per-run winners, a version wherever a run's row differs
 # null-safely from the key's previous row, and key filling at max(load, first start).

@@ -54,7 +54,7 @@ def daily_landing_volume(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("records").isNull()).alias("empty_files"))
 
 
-# Reference SQL (DuckDB dialect, over views named as the landed tables) used in tests.
+# Expected-result SQL (DuckDB dialect, over views named as the landed tables) used in tests.
 EMPTY_LANDED_FILES_SQL = """
 SELECT f.file_name, f.source, f.modified_at, f.size_bytes
 FROM feed_files f

@@ -109,7 +109,7 @@ def compute_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, over a view named task_runs) used to test the reports.
+# Expected-result SQL (DuckDB dialect, over a view named task_runs) used to test the reports.
 RECENT_TASK_RUNS_SQL = """
 SELECT DISTINCT event_id, task_key, job_id, run_id, compute, period_start_time, table_name, status
 FROM task_runs

@@ -141,7 +141,7 @@ def unparseable_field_report(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) for the parsing rules, used to test the Spark jobs.
+# Expected-result SQL (DuckDB dialect) for the parsing rules, used to test the Spark jobs.
 def sql_int(text: str, type_name: str = "INTEGER") -> str:
     t = f"trim({text})"
     return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {type_name}) END"

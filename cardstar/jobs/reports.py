@@ -286,8 +286,8 @@ def approx_amount_quantiles_by_mcc(spark: SparkSession, folder: str, accuracy: i
         "mcc", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-# Reference SQL (DuckDB dialect) for reports over the fact and current-state tables,
-# built on the reference SQL of those tables; used to test the jobs.
+# Expected-result SQL (DuckDB dialect) for reports over the fact and current-state tables,
+# built on the expected-result SQL of those tables; used to test the jobs.
 def _with_fact(body: str) -> str:
     return f"WITH fact AS ({GOLD_FACT_LOAD_SQL}) {body}"
 

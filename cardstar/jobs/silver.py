@@ -141,7 +141,7 @@ def newest_transactions(spark: SparkSession, folder: str, n: int = 200) -> DataF
     return rows.join(F.broadcast(top), "transaction_id", "left_semi").select(*TRANSACTIONS_DATA_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) for the current-state tables, used to test the jobs.
+# Expected-result SQL (DuckDB dialect) for the current-state tables, used to test the jobs.
 def run_stamp_sql(ts: str) -> str:
     return (f"greatest(date_trunc('day', {ts} - INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND) + INTERVAL 30 HOUR, "
             "TIMESTAMPTZ '2024-03-01 06:00:00+00')")

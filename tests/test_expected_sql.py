@@ -1,4 +1,4 @@
-"""Spark jobs against reference SQL run by DuckDB over the same Parquet tables."""
+"""Spark jobs against expected-result SQL run by DuckDB over the same Parquet tables."""
 
 import math
 
@@ -77,7 +77,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, duck, name, job, sql):
+def test_matches_expected_sql(spark, duck, name, job, sql):
     con, folder = duck
     got = job(spark, folder)
     want = con.execute(sql).fetchall()
