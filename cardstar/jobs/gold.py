@@ -17,7 +17,8 @@ from cardstar.plans.runs import landed_files, run_calendar
 from cardstar.session import fresh_folder
 from cardstar.sources.tables import create_if_absent
 from cardstar.jobs.parsing import sql_flatten
-from cardstar.jobs.silver import SILVER_TRANSACTIONS_VALIDATED_SQL, run_stamp_sql
+from cardstar.jobs.silver import (
+    SILVER_CARDS_SCD1_SQL, SILVER_CUSTOMERS_SCD1_SQL, SILVER_TRANSACTIONS_VALIDATED_SQL, run_stamp_sql)
 from cardstar.specs import CARDS, DIMENSIONS, FACT_LINKS, TRANSACTIONS, USERS, Schedule
 
 FACT_COLUMNS = ("transaction_id", "transaction_date", "amount", "customer_id", "card_id", "use_chip",
@@ -368,3 +369,32 @@ def _fact_sql() -> str:
 
 
 GOLD_FACT_LOAD_SQL = _fact_sql()
+
+STAR_TRANSACTIONS_SQL = (
+    f"WITH fact AS ({GOLD_FACT_LOAD_SQL}), dc AS ({DIM_CUSTOMERS_SQL}), dk AS ({DIM_CARDS_SQL}), "
+    f"dm AS ({DIM_MERCHANTS_SQL}) "
+    "SELECT f.transaction_id, f.transaction_date, f.amount, f.customer_id, f.card_id, f.merchant_id, "
+    "dc.start_date AS customer_version_start, dc.credit_score, dc.yearly_income, "
+    "dk.start_date AS card_version_start, dk.card_brand, dk.card_type, dk.card_on_dark_web, "
+    "dm.start_date AS merchant_version_start, dm.merchant_city, dm.merchant_state, dm.mcc "
+    "FROM fact f LEFT JOIN dc ON dc.surrogate_key = f.customer_sk LEFT JOIN dk ON dk.surrogate_key = f.card_sk "
+    "LEFT JOIN dm ON dm.surrogate_key = f.merchant_sk")
+
+CUSTOMERS_AS_OF_SQL = (
+    f"SELECT customer_id, credit_score, yearly_income, total_debt, address, start_date, end_date "
+    f"FROM ({DIM_CUSTOMERS_SQL}) d WHERE start_date <= TIMESTAMPTZ '2024-03-20 12:00:00+00' "
+    "AND TIMESTAMPTZ '2024-03-20 12:00:00+00' < end_date")
+
+ACTIVE_DIMENSION_KEYS_SQL = f"SELECT card_id, surrogate_key AS card_sk FROM ({DIM_CARDS_SQL}) d WHERE is_active"
+
+CUSTOMER_CHANGE_HISTORY_SQL = (
+    f"WITH d AS ({DIM_CUSTOMERS_SQL}), m AS (SELECT customer_id, start_date, "
+    "lag(start_date) OVER w IS NOT NULL AND credit_score IS DISTINCT FROM lag(credit_score) OVER w AS chg "
+    "FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY start_date)) "
+    "SELECT customer_id, count(*) AS versions, min(start_date) AS first_start, max(start_date) AS last_change, "
+    "count(*) FILTER (WHERE chg) AS credit_score_changes FROM m GROUP BY customer_id")
+
+CARDS_WITHOUT_CUSTOMER_SQL = (
+    f"WITH k AS ({SILVER_CARDS_SCD1_SQL}), c AS ({SILVER_CUSTOMERS_SCD1_SQL}) "
+    "SELECT card_id, client_id, modifiedDate FROM k "
+    "WHERE client_id IS NULL OR client_id NOT IN (SELECT customer_id FROM c)")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardstar.functions.keys import differs
 from cardstar.jobs import silver as silver_jobs
-from cardstar.jobs.gold import DIM_MERCHANTS_SQL, GOLD_FACT_LOAD_SQL
+from cardstar.jobs.gold import DIM_CUSTOMERS_SQL, DIM_MERCHANTS_SQL, GOLD_FACT_LOAD_SQL, STAR_TRANSACTIONS_SQL
 from cardstar.jobs.parsing import FLATTEN_TRANSACTIONS_SQL
 from cardstar.operators.scd1 import latest_per_key
 from cardstar.plans.history import MERCHANT_ORDER, Warehouse
@@ -370,3 +370,28 @@ CUSTOMER_DEBT_AND_SPEND_SQL = (
     "SELECT c.customer_id, CASE WHEN c.yearly_income <> 0 THEN c.total_debt / c.yearly_income END AS debt_to_income, "
     "coalesce(s.n, 0) AS transactions_90d, coalesce(s.spend, 0.0) AS spend_90d "
     "FROM c LEFT JOIN s ON s.customer_id = c.customer_id")
+
+
+def _with_star(body: str) -> str:
+    return f"WITH star AS ({STAR_TRANSACTIONS_SQL}) {body}"
+
+
+MONTHLY_SPEND_BY_CARD_BRAND_SQL = _with_star(
+    "SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, card_brand, count(*) AS transactions, "
+    "coalesce(sum(amount), 0.0) AS spend, count(*) FILTER (WHERE amount < 0) AS refunds FROM star GROUP BY 1, 2")
+
+SPEND_BY_MERCHANT_CATEGORY_SQL = _with_star(
+    "SELECT mcc, count(*) AS transactions, sum(amount) AS spend, avg(amount) AS avg_amount, "
+    "count(DISTINCT customer_id) AS customers, count(DISTINCT merchant_id) AS merchants FROM star GROUP BY mcc")
+
+MERCHANT_SPEND_BY_STATE_SQL = _with_star(
+    "SELECT merchant_state, upper(trim(merchant_city)) AS city_key, count(*) AS transactions, sum(amount) AS spend, "
+    "count(DISTINCT merchant_id) AS merchants FROM star GROUP BY 1, 2")
+
+SPEND_BY_CREDIT_BAND_AT_LOAD_SQL = (
+    f"WITH star AS ({STAR_TRANSACTIONS_SQL}), d AS ({DIM_CUSTOMERS_SQL}), "
+    "now AS (SELECT customer_id, CAST(floor(credit_score / 50) * 50 AS INTEGER) AS band FROM d WHERE is_active), "
+    "s AS (SELECT star.*, CAST(floor(credit_score / 50) * 50 AS INTEGER) AS band FROM star) "
+    "SELECT s.band, count(*) AS transactions, count(DISTINCT s.customer_id) AS customers, sum(amount) AS spend, "
+    "count(*) FILTER (WHERE s.band IS DISTINCT FROM now.band) AS current_band_differs "
+    "FROM s LEFT JOIN now ON now.customer_id = s.customer_id GROUP BY s.band")

@@ -49,6 +49,16 @@ CASES = [
     ("error_reason_counts", reports.error_reason_counts, reports.ERROR_REASON_COUNTS_SQL),
     ("top_merchants_by_spend", reports.top_merchants_by_spend, reports.TOP_MERCHANTS_BY_SPEND_SQL),
     ("customer_debt_and_spend", reports.customer_debt_and_spend, reports.CUSTOMER_DEBT_AND_SPEND_SQL),
+    ("star_transactions", gold.star_transactions, gold.STAR_TRANSACTIONS_SQL),
+    ("customers_as_of", gold.customers_as_of, gold.CUSTOMERS_AS_OF_SQL),
+    ("active_dimension_keys", gold.active_dimension_keys, gold.ACTIVE_DIMENSION_KEYS_SQL),
+    ("customer_change_history", gold.customer_change_history, gold.CUSTOMER_CHANGE_HISTORY_SQL),
+    ("cards_without_customer", gold.cards_without_customer, gold.CARDS_WITHOUT_CUSTOMER_SQL),
+    ("monthly_spend_by_card_brand", reports.monthly_spend_by_card_brand, reports.MONTHLY_SPEND_BY_CARD_BRAND_SQL),
+    ("spend_by_merchant_category", reports.spend_by_merchant_category, reports.SPEND_BY_MERCHANT_CATEGORY_SQL),
+    ("merchant_spend_by_state", reports.merchant_spend_by_state, reports.MERCHANT_SPEND_BY_STATE_SQL),
+    ("spend_by_credit_band_at_load", reports.spend_by_credit_band_at_load,
+     reports.SPEND_BY_CREDIT_BAND_AT_LOAD_SQL),
 ]
 
 TABLES = ("user_feed", "card_feed", "txn_feed", "feed_files", "task_runs")
