@@ -67,20 +67,38 @@ TABLES = ("user_feed", "card_feed", "txn_feed", "feed_files", "task_runs")
 def _norm(value):
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.replace(tzinfo=None)
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, float) and math.isnan(value):
+        return None
     return value
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(got, want):
+    if len(got) != len(want):
+        return False
+    for a, b in zip(got, want):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request, data_dir):
+    # "odd" is a small copy of the tables with nulls, repeated rows and repeated keys
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    folder = f"{data_dir}/sf0.01"
+    folder = f"{data_dir}/{request.param}"
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con, folder
@@ -93,4 +111,5 @@ def test_matches_expected_sql(spark, duck, name, job, sql):
     want = con.execute(sql).fetchall()
     cols = [d[0] for d in con.description]
     assert [c.lower() for c in cols] == [c.lower() for c in got.columns]
-    assert _rows(got.collect()) == _rows(want)
+    got_rows, want_rows = _rows(got.collect()), _rows(want)
+    assert _same(got_rows, want_rows), (got_rows[:3], want_rows[:3])
