@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardstar.jobs import gold, monitoring, parsing, reports, silver
@@ -56,8 +57,10 @@ def test_task_duration_quantiles(spark, data_dir):
         assert _within_rank(values, 0.5, got[key].p50_seconds) and _within_rank(values, 0.95, got[key].p95_seconds)
 
 
-def test_scd2_integrity_and_links_are_clean(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_scd2_integrity_and_links_are_clean(spark, data_dir, sub):
+    # "odd" holds nulls, repeated rows and repeated keys
+    folder = f"{data_dir}/{sub}"
     for r in gold.scd2_integrity_check(spark, folder).collect():
         assert (r.bad_active, r.bad_intervals, r.duplicate_surrogates) == (0, 0, 0)
     for r in gold.fact_link_audit(spark, folder).collect():
