@@ -68,8 +68,11 @@ def encode_block(ranks: np.ndarray, frequency: np.ndarray, start: np.ndarray) ->
 
 
 def decode_block(n: int, states: np.ndarray, words: np.ndarray, frequency: np.ndarray, start: np.ndarray,
-                 slots: np.ndarray) -> np.ndarray:
-    """Ranks of a block's ids. slots: the rank that owns each of the 2 ** SCALE places."""
+                 slots: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Ranks of a block's ids, and whether all lanes end in the state that encoding began with.
+
+    slots: the rank that owns each of the 2 ** SCALE places.
+    """
     state, out, used = states.copy(), np.empty(n, np.int64), 0
     mask = np.uint64((1 << SCALE) - 1)
     for at in range(0, n, len(states)):
@@ -83,7 +86,7 @@ def decode_block(n: int, states: np.ndarray, words: np.ndarray, frequency: np.nd
         x[low] = x[low] << WORD | words[used:used + k]
         used += k
         state[:len(x)] = x
-    return out
+    return out, bool((state == LOW).all())
 
 
 def encode_segment(doc_ids: list[int], ids: list[np.ndarray]) -> dict:
@@ -118,9 +121,9 @@ def decode_segment(row: dict) -> np.ndarray:
     words, out = np.frombuffer(row["words"], "<u4"), []
     for block in row["blocks"]:
         coded = words[block["word_start"]:block["word_start"] + block["words"]]
-        ranks = decode_block(block["ids"], np.frombuffer(block["states"], "<u8"), coded, frequency, start, slots)
+        ranks, whole = decode_block(block["ids"], np.frombuffer(block["states"], "<u8"), coded, frequency, start, slots)
         ids = symbols[ranks]
-        if zlib.crc32(ids.tobytes()) != block["crc32"]:
+        if not whole or zlib.crc32(ids.tobytes()) != block["crc32"]:
             raise ValueError(f"damaged block at word {block['word_start']} of segment {row['part']}/{row['segment']}")
         out.append(ids)
     return np.concatenate(out)
