@@ -38,9 +38,14 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 20240301, key:
     stored. Null keys and texts are rows like any other; an empty table stays empty.
     """
     docs = docs.drop("shard", "slot")
-    total = docs.agg(F.sum(text_bytes(text))).first()[0] or 0
+    rows, total = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(text_bytes(text)), F.lit(0))).first()
     buckets = max(LEAST_BUCKETS, math.ceil(total / bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets))
+    scattered = docs.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)))
+    # Where each bucket begins in the whole order takes its keys only, not its texts.
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored(scattered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+                     .select(F.col("_bucket").alias("_of"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")),
+                     "bucket-offsets")
 
     def fisher_yates(group: pa.Table) -> pa.Table:
         # A fixed order first: rows arrive in the order the network delivered them.
@@ -49,18 +54,11 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 20240301, key:
         place = pa.array(np.arange(group.num_rows, dtype=np.int64))
         return group.take(pa.array(order)).append_column("_place", place)
 
-    scattered = docs.withColumn("_bucket", bucket)
     schema = StructType([*scattered.schema.fields, StructField("_place", LongType())])
-    written = stored(scattered.groupBy("_bucket").applyInArrow(fisher_yates, schema), "shuffled")
-
-    counts = written.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_bucket").alias("_of"),
-                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    shuffled = scattered.groupBy("_bucket").applyInArrow(fisher_yates, schema)
     if buckets <= 1_000_000:  # 16 bytes each
         offsets = F.broadcast(offsets)
-    rows = written.count()
-    return (written.join(offsets, F.col("_bucket") == F.col("_of"))
+    return (shuffled.join(offsets, F.col("_bucket") == F.col("_of"))
             .withColumn("_at", F.col("_offset") + F.col("_place"))
             .withColumn("shard", F.expr(f"_at * {shards} div {max(rows, 1)}").cast("int"))
             .withColumn("slot", F.expr(f"_at - (shard * {rows}L + {shards - 1}) div {shards}"))
