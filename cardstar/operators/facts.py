@@ -56,12 +56,11 @@ def first_loads(rows: DataFrame, id_col: str = "transaction_id",
     """Rows a load-by-load insert of unseen ids keeps: those loaded with the earliest
     load time of their id (all of them when an id repeats within that load).
 
-    The earliest load per id is a grouped minimum, reduced on the map side, joined
-    back on the id; an id resent very often is a skewed join key, which adaptive
-    execution splits, rather than one window partition on one task.
+    ``rank() = 1`` is limited on the map side, so later resends of an id do not reach the
+    shuffle, and the rows are read once.
     """
-    first = rows.groupBy(id_col).agg(F.min(load_col).alias("_first"))
-    return (rows.join(first, id_col).where(F.col(load_col) == F.col("_first")).drop("_first"))
+    rank = F.rank().over(Window.partitionBy(id_col).orderBy(load_col))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 @per_application

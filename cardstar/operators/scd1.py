@@ -48,20 +48,16 @@ def scd1_upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[st
                 sequence_by: str, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
     """Insert new keys and replace whole rows of known keys; the highest sequence wins.
 
-    Rows of ``changes`` are first collapsed per key by ``sequence_by`` and then
-    ``tiebreak``. On an equal sequence the incoming row beats the stored one. A null
-    attribute in the winner replaces a stored value; nothing is deleted. Columns of
-    the result are those of ``current`` (or of ``changes`` minus tiebreak helpers).
+    Rows of ``changes`` with an equal sequence are ordered by ``tiebreak``. On an equal
+    sequence an incoming row beats the stored one. A null attribute in the winner
+    replaces a stored value; nothing is deleted. Columns of the result are those of
+    ``current``, or of ``changes`` where there is no table yet.
     """
-    helpers = [c for c in changes.columns if current is not None and c not in current.columns]
-    ordered = [sequence_by, *tiebreak]
-    batch = latest_per_key(changes, keys, ordered)
     if current is None:
-        return batch.drop(*helpers)
-    columns = current.columns
-    both = (current.withColumn("_incoming", F.lit(0))
-            .unionByName(batch.select(*columns).withColumn("_incoming", F.lit(1))))
-    return latest_per_key(both, keys, [sequence_by, "_incoming"]).select(*columns)
+        return latest_per_key(changes, keys, [sequence_by, *tiebreak])
+    both = (changes.withColumn("_incoming", F.lit(1))
+            .unionByName(current.withColumn("_incoming", F.lit(0)), allowMissingColumns=True))
+    return latest_per_key(both, keys, [sequence_by, "_incoming", *tiebreak]).select(*current.columns)
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],

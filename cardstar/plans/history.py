@@ -38,30 +38,11 @@ MERCHANT_ORDER = ("transaction_date", "transaction_id", "file_modified_at", "fil
                   "merchant_city", "merchant_state", "zip", "mcc")
 
 
-# Scans smaller than this stay in their own splits even when they have few of them.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True,
-               schema=None) -> DataFrame:
-    """A table of the feed folder, stored as ``<folder>/<name>.parquet``.
-
-    A Parquet file is split by row group, so a sizeable table in one large file can
-    arrive in fewer partitions than the cluster has cores, and the per-row parsing
-    that follows would run on a few cores only. With ``spread`` such a scan (at least
-    ``SPREAD_MIN_BYTES`` on disk) is redistributed round-robin over the default
-    parallelism; only the columns the query reads are moved. Large tables already
-    have enough splits and tiny ones are not worth a shuffle; both are left as they
-    are. A declared ``schema`` skips reading file footers to infer one.
-    """
+def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
+    """A table of the feed folder, stored as ``<folder>/<name>.parquet``. A declared
+    ``schema`` skips reading file footers to infer one."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if int(str(size)) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def record_order(spec: FeedSpec) -> list[str]:

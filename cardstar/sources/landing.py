@@ -52,7 +52,7 @@ def incremental_ingest(spark: SparkSession, landing_root: str, spec: FeedSpec, m
 
 
 def stream_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                  query_name: str | None = None) -> StreamingQuery:
+                  query_name: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
     """Append each micro-batch to a Parquet table exactly once.
 
     The file sink commits every batch in its own metadata log, so a batch that is
@@ -63,6 +63,8 @@ def stream_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start(path)
 

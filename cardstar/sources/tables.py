@@ -30,21 +30,6 @@ def write_version(df: DataFrame, root: str, table: str, as_of: dt.datetime) -> s
     return path
 
 
-def read_version(spark: SparkSession, root: str, table: str, as_of: dt.datetime,
-                 schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(version_path(root, table, as_of))
-
-
-def read_versions(spark: SparkSession, root: str, table: str, runs: list[dt.datetime]) -> DataFrame | None:
-    """Union of several append-only load folders (``None`` if there are none)."""
-    if not runs:
-        return None
-    return spark.read.parquet(*[version_path(root, table, r) for r in runs])
-
-
 def schema_differences(target: StructType, incoming: StructType) -> list[str]:
     """Columns missing, extra or of another type; column order alone is no difference."""
     want = {f.name: f.dataType for f in target.fields}

@@ -10,6 +10,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardstar.plans.daily import DailyLoad
@@ -83,42 +84,73 @@ def _sorted(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
-def test_daily_load_matches_one_pass(spark, tmp_path):
-    base = str(tmp_path)
-    feeds = {spec.source: [] for spec in FEEDS}
-    load = DailyLoad(spark, f"{base}/landing", f"{base}/warehouse")
-    runs = [dt.datetime(2024, 3, 1, 6), dt.datetime(2024, 3, 2, 6), dt.datetime(2024, 3, 3, 6),
-            dt.datetime(2024, 3, 4, 6)]
-    n = 0
-    for run in runs:
-        for landed_at, drop in DROPS.items():
-            if run - dt.timedelta(days=1) < landed_at <= run:
-                for source, rows in drop.items():
-                    n += 1
-                    name = _land(base, landed_at, source, rows, n)
-                    feeds[source] += [(name, landed_at, r) for r in rows]
-        load.run(run)
-    # the same records as landed-feed tables for the one-pass rebuild
-    folder = f"{base}/feeds"
+RUNS = [dt.datetime(2024, 3, day, 6) for day in range(1, 5)]
+TABLES = ("customers_data", "cards_data", "merchants_data", "dim_customers", "dim_cards", "dim_merchants",
+          "transactions_data", "fact_transactions")
+
+
+def _land_until(base, run, feeds):
+    """Land the drops of one run's day; ``feeds`` gathers their records."""
+    for landed_at, drop in DROPS.items():
+        if run - dt.timedelta(days=1) < landed_at <= run:
+            for source, rows in drop.items():
+                name = _land(base, landed_at, source, rows, landed_at.day)
+                feeds[source] += [(name, landed_at, r) for r in rows]
+
+
+def _one_pass(spark, folder, feeds):
+    """The warehouse rebuilt in one pass from the same records as tables."""
     for spec in FEEDS:
-        schema = spec.raw_schema()
         rows = [(name, at, json.dumps(r)) for name, at, r in feeds[spec.source]]
         df = spark.createDataFrame(rows, "file_name string, file_modified_at timestamp, j string")
-        df = df.select("file_name", "file_modified_at", F.from_json("j", schema).alias("r")).select(
+        df = df.select("file_name", "file_modified_at", F.from_json("j", spec.raw_schema()).alias("r")).select(
             "file_name", "file_modified_at", f"r.{spec.root}")
         df.write.parquet(f"{folder}/{spec.feed_table}.parquet")
-    wh = Warehouse(spark, folder)
-    for table in ("customers_data", "cards_data", "merchants_data", "dim_customers", "dim_cards", "dim_merchants"):
-        one_pass = getattr(wh, table)
-        assert _sorted(load.table(table), one_pass.columns) == _sorted(one_pass, one_pass.columns), table
-    fact_cols = wh.fact_transactions.columns
-    assert _sorted(load.table("fact_transactions"), fact_cols) == _sorted(wh.fact_transactions, fact_cols)
-    assert _sorted(load.table("transactions_data"), wh.transactions_data.columns) == _sorted(
-        wh.transactions_data, wh.transactions_data.columns)
-    # rerunning a run changes nothing
-    before = _sorted(load.table("dim_customers"), wh.dim_customers.columns)
-    load.run(runs[-1])
-    assert _sorted(load.table("dim_customers"), wh.dim_customers.columns) == before
+    return Warehouse(spark, folder)
+
+
+def _contents(tables, columns):
+    return {name: _sorted(tables(name), columns[name]) for name in TABLES}
+
+
+def test_daily_runs_failures_and_backlog_give_the_same_tables(spark, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    feeds = {spec.source: [] for spec in FEEDS}
+    load = DailyLoad(spark, f"{base}/landing", f"{base}/daily")
+    # Each layer fails once; the next day's run finishes what the failed one left.
+    broken = {RUNS[0]: "load_silver", RUNS[1]: "load_dimensions", RUNS[2]: "load_fact"}
+    for run in RUNS:
+        _land_until(base, run, feeds)
+        if run in broken:
+            real, layer = getattr(DailyLoad, broken[run]), broken[run]
+
+            def fail(self, as_of, real=real, run=run):
+                if as_of == run:
+                    raise RuntimeError("made up for the test")
+                return real(self, as_of)
+
+            with monkeypatch.context() as patch:
+                patch.setattr(DailyLoad, layer, fail)
+                with pytest.raises(RuntimeError):
+                    load.run(run)
+            assert load.run_log().where(F.col("run_as_of") == F.lit(run)).where("status = 'FAILED'").count() > 0
+            load = DailyLoad(spark, f"{base}/landing", f"{base}/daily")
+        else:
+            load.run(run)
+    wh = _one_pass(spark, f"{base}/feeds", feeds)
+    columns = {name: getattr(wh, name).columns for name in TABLES}
+    want = _contents(lambda name: getattr(wh, name), columns)
+    assert _contents(load.table, columns) == want
+    assert load.run_log().where("status = 'FAILED'").count() == 0
+    load.run(RUNS[-1])
+    assert _contents(load.table, columns) == want
+
+    backlog = DailyLoad(spark, f"{base}/landing", f"{base}/backlog")
+    backlog.run(RUNS[-1])
+    assert _contents(backlog.table, columns) == want
+    log = ["run_as_of", "table_name", "records_processed", "status"]
+    assert _sorted(backlog.run_log(), log) == _sorted(load.run_log(), log)
+
     fact = load.table("fact_transactions")
     assert fact.where(F.col("transaction_id") == 105).count() == 2
     assert fact.where(F.col("transaction_id") == 100).select("amount").first()[0] == 10.0
