@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardstar.functions.keys import any_differs, open_end, surrogate_key
 from cardstar.functions.memo import per_application
+from cardstar.operators.scd1 import latest_per_key
 from cardstar.specs import SCD2_COLUMNS
 
 
@@ -63,7 +64,13 @@ def scd2_apply(dim: DataFrame | None, source: DataFrame, keys: Sequence[str], as
     One full outer join of the active versions with the source yields every output
     row (kept, closed or opened) through a single explode, so the step is one shuffle
     on the key. Without a dimension this is :func:`scd2_initial`.
+
+    Source rows with a null key are left out. Of those that share a key the highest
+    sequence counts, then the greatest values from left to right.
     """
+    for key in keys:
+        source = source.where(F.col(key).isNotNull())
+    source = latest_per_key(source, keys, [sequence_col, *[c for c in source.columns if c not in (*keys, sequence_col)]])
     if dim is None:
         return scd2_initial(source, keys, as_of)
     start = _ts(as_of)

@@ -42,6 +42,15 @@ def test_scd2_cases(spark):
     assert _rows(again) == _rows(out)
 
 
+def test_scd2_takes_one_source_row_per_key(spark):
+    source = spark.createDataFrame([(1, "B", 2), (1, "C", 3), (1, "D", 3), (None, "X", 3)], SCHEMA)
+    first = scd2_apply(None, source, ["id"], T0, "seq")
+    assert [(r.id, r.city, r.is_active) for r in first.collect()] == [(1, "D", True)]
+    target = scd2_initial(spark.createDataFrame([(1, "A", 1)], SCHEMA), ["id"], T0)
+    out = scd2_apply(target, source, ["id"], T1, "seq")
+    assert _rows(out.select("id", "city", "is_active")) == [(1, "A", False), (1, "D", True)]
+
+
 def test_scd2_changes_lists_columns(spark):
     dim = scd2_initial(spark.createDataFrame([(1, "A", "x", 1)], "id int, city string, z string, seq int"), ["id"], T0)
     src = spark.createDataFrame([(1, "B", None, 2)], "id int, city string, z string, seq int")
