@@ -66,10 +66,18 @@ def arc_records(content: bytes) -> Iterator[dict]:
 def read_arc(files: DataFrame) -> DataFrame:
     """Records of ARC files. files: ``path`` and ``content``, as Spark's binaryFile source reads them."""
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [x.split()[0] for x in ARC_RECORDS.split(", ")]
         for frame in frames:
+            held, size = [], 0  # many small files make one frame, a large one makes several
             for path, content in zip(frame["path"], frame["content"]):
-                if records := list(arc_records(content)):
-                    yield pd.DataFrame(records).assign(file=path)[[x.split()[0] for x in ARC_RECORDS.split(", ")]]
+                for record in arc_records(content):
+                    held.append({"file": path} | record)
+                    size += len(record["payload"])
+                    if size >= ROW_BYTES:
+                        yield pd.DataFrame(held, columns=columns)
+                        held, size = [], 0
+            if held:
+                yield pd.DataFrame(held, columns=columns)
 
     return files.select("path", "content").mapInPandas(parse, ARC_RECORDS)
 
