@@ -1,19 +1,22 @@
 """Licence scan: which licences the passages of a document state.
 
-A passage is the whole text, a paragraph or a line. Normalised, it is compared with each
-licence template by the Dice coefficient over sets of word bigrams. Two sets whose sizes
-differ too much can't reach the wanted similarity, so templates are looked up by size.
+A document is cut into pieces at line breaks and sentence ends; a passage is any run of
+successive pieces, so a sentence, a line, several paragraphs or the whole text. Passages are
+compared with licence templates by the Dice coefficient over sets of word bigrams.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardstar.llm.decontamination import normal_words, shingle_hashes
 from cardstar.llm.license_texts import TEMPLATES
 
 SIMILARITY = 0.8
+# After a line break, and between sentences.
+PIECE_ENDS = r"(?<=\n)|(?<=[.!?][\"')\]]{0,3})(?=\s)|(?<=[。！？])"
 
 
 def with_bigrams(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -21,14 +24,68 @@ def with_bigrams(df: DataFrame, text: str, name: str) -> DataFrame:
             .withColumn(name, F.array_distinct(shingle_hashes(F.col("_words"), 2))).drop("_words"))
 
 
-def templates_by_size(spark: SparkSession, similarity: float, templates: list[tuple[str, str]]) -> DataFrame:
-    """Each template once for every number of bigrams that a passage near it can have."""
-    size = F.size("template")
-    bound = similarity / (2 - similarity)
-    least = F.ceil(size * bound - 1e-9).cast("int")
-    most = F.floor(size / bound + 1e-9).cast("int")
-    return (with_bigrams(spark.createDataFrame(templates, "license string, wording string"), "wording", "template")
-            .select("license", "template", F.explode(F.sequence(least, most)).alias("size")))
+def with_marks(df: DataFrame) -> DataFrame:
+    """``df`` with ``marks``: for each bigram of the text, in order, the pieces of its two words, the piece
+    where the same bigram began the time before (-1: nowhere), and whether the template has it."""
+    words = F.flatten(F.transform("pieces", lambda piece, at: F.transform(
+        normal_words(piece), lambda word: F.struct(word.alias("word"), at.alias("at")))))
+    listed = df.withColumn("_words", words).withColumn("_hashes", shingle_hashes(F.col("_words.word"), 2))
+    sorted_by_hash = F.array_sort(F.transform("_hashes", lambda x, i: F.struct(
+        x.alias("hash"), i.alias("i"), F.get("_words", i)["at"].alias("first"),
+        F.coalesce(F.get("_words", i + 1), F.get("_words", i))["at"].alias("last"))))
+
+    def mark(x: Column, i: Column) -> Column:
+        before = F.get("_sorted", i - 1)
+        return F.struct(x["i"].alias("i"), x["first"].alias("first"), x["last"].alias("last"),
+                        F.when(before["hash"] == x["hash"], before["first"]).otherwise(-1).alias("before"),
+                        F.array_contains("template", x["hash"]).alias("held"))
+
+    return (listed.withColumn("_sorted", sorted_by_hash)
+            .withColumn("marks", F.array_sort(F.transform("_sorted", mark))).drop("_words", "_hashes", "_sorted"))
+
+
+def nearest_run(first: Column) -> Column:
+    """Of the runs that begin with piece ``first`` the one nearest to the template: similarity, -last piece, first.
+
+    A bigram counts where it occurs in the run for the first time, so one pass gives the sets of all runs.
+    """
+    def ended(run: Column) -> Column:
+        similarity = 2 * run["held"] / (run["size"] + F.size("template"))
+        return F.greatest(run["best"], F.struct(similarity.alias("similarity"), (-run["last"]).alias("end")))
+
+    def longer(run: Column, x: Column) -> Column:
+        return F.struct(x["last"].alias("last"), (run["size"] + 1).alias("size"),
+                        (run["held"] + x["held"].cast("int")).alias("held"),
+                        F.when(x["last"] == run["last"], run["best"]).otherwise(ended(run)).alias("best"))
+
+    none = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("size"), F.lit(0).alias("held"),
+                    F.struct(F.lit(0.0).alias("similarity"), F.lit(0).alias("end")).alias("best"))
+    own = F.filter("marks", lambda x: (x["first"] >= first) & (x["before"] < first))
+    return F.aggregate(own, none, longer, lambda run: F.struct(
+        ended(run)["similarity"].alias("similarity"), (-ended(run)["end"]).alias("last"), first.alias("first")))
+
+
+def near_passages(docs: DataFrame, similarity: float, templates: list[tuple[str, str]]) -> DataFrame:
+    """Passages near a template; of those that end alike only the nearest."""
+    # Templates are part of the library or an argument, so their number is known and small.
+    known = F.broadcast(with_bigrams(docs.sparkSession.createDataFrame(templates, "license string, wording string"),
+                                     "wording", "template").drop("wording")
+                        .withColumn("least", F.size("template") * (similarity / (2 - similarity)) - 1e-9))
+    # A text that holds a near passage holds at least that many of the template's bigrams.
+    suspects = (with_bigrams(docs.where(F.col("text").isNotNull()).select("doc_id", "text"), "text", "own")
+                .join(known, (F.size("own") >= F.col("least"))
+                      & (F.size(F.array_intersect("own", "template")) >= F.col("least"))).drop("own"))
+    # The nearest passage begins with a piece that has a bigram of the template: without the piece it would be nearer.
+    starts = F.array_distinct(F.transform(F.filter("marks", lambda x: x["held"]), lambda x: x["first"]))
+    runs = (with_marks(suspects.withColumn("pieces", F.split("text", PIECE_ENDS)))
+            .withColumn("runs", F.filter(F.transform(starts, nearest_run), lambda x: x["similarity"] >= similarity)))
+    return (runs.withColumn("run", F.explode(F.filter("runs", lambda x: ~F.exists("runs", lambda y: (
+                (y["last"] == x["last"]) & ((y["similarity"] > x["similarity"])
+                                            | (y["similarity"] == x["similarity"]) & (y["first"] > x["first"])))))))
+            .select("doc_id", F.xxhash64("text").alias("version"), "license", "run.*",
+                    F.trim(F.array_join(F.slice("pieces", F.col("run.first") + 1,
+                                                F.col("run.last") - F.col("run.first") + 1), ""),
+                           F.lit(" \t\r\n")).alias("passage")))
 
 
 def license_mentions(docs: DataFrame, similarity: float = SIMILARITY,
@@ -37,21 +94,17 @@ def license_mentions(docs: DataFrame, similarity: float = SIMILARITY,
 
     Of equally near passages the first by code point is given. Documents without a licence,
     with a null or an empty text have no row. Rows that repeat a doc_id count as one document.
+    Templates need two words at least.
     """
-    # Templates are part of the library or an argument, so their number is known and small.
-    known = F.broadcast(templates_by_size(docs.sparkSession, similarity, templates))
-    passages = F.array_distinct(F.concat(F.array("text"), F.split("text", r"\n\s*\n"), F.split("text", r"\n")))
-    listed = docs.where(F.col("text").isNotNull()).select("doc_id", F.explode(passages).alias("passage"))
-    found = (with_bigrams(listed, "passage", "own").withColumn("size", F.size("own"))
-             .join(known, "size")
-             .withColumn("similarity", 2 * F.size(F.array_intersect("own", "template"))
-                         / (F.col("size") + F.size("template")))
-             .where(F.col("similarity") >= similarity))
-    # Versions of one licence are alike, so a passage counts for the nearest only.
-    nearest = (found.groupBy("doc_id", "passage").agg(F.min(F.struct((-F.col("similarity")).alias("away"), "license"))
-                                                      .alias("best"))
-               .select("doc_id", "best.license", "best.away", "passage"))
-    return (nearest.groupBy("doc_id", "license").agg(F.min(F.struct("away", "passage")).alias("best"))
+    # Versions of one licence are alike, so a piece counts for the nearest only, and a passage needs half of its pieces.
+    nearest = F.min(F.struct(-F.col("similarity"), "license")).over(Window.partitionBy("doc_id", "version", "piece"))
+    return (near_passages(docs, similarity, templates)
+            .withColumn("piece", F.explode(F.sequence("first", "last")))
+            .withColumn("own", (nearest["license"] == F.col("license")).cast("int"))
+            .groupBy("doc_id", "version", "license", "first", "last", "similarity", "passage").agg(F.avg("own").alias("own"))
+            .where(F.col("own") >= 0.5)
+            .groupBy("doc_id", "license")
+            .agg(F.min(F.struct((-F.col("similarity")).alias("away"), "passage")).alias("best"))
             .select("doc_id", "license", (-F.col("best.away")).alias("similarity"), "best.passage"))
 
 

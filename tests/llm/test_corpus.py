@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from cardstar.llm import decontamination, licenses, mixing, near_duplicates, sharding
-from cardstar.llm.license_texts import MIT_TEXT
+from cardstar.llm.license_texts import MIT_TEXT, TEMPLATES
 
 
 def test_shards_hold_every_row_once(documents):
@@ -132,3 +132,14 @@ def test_licences(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(1, "MIT"), (2, "MIT"), (6, "GPL-3.0")}
     # The licence's paragraphs are near it only together, and so with the line above them.
     assert all(r["similarity"] > 0.99 if r["doc_id"] == 2 else r["similarity"] == 1 for r in found)
+
+
+def test_licences_inside_longer_documents(spark):
+    prose = "\n\n".join(f"Paragraph {i} of this manual tells how part {i} is used, and why it was built." for i in range(40))
+    short = "Some words first. This project is licensed under the MIT License. More words follow, as they do in a manual."
+    texts = {**dict(enumerate((wording for _, wording in TEMPLATES), 100)), 1: short}
+    docs = spark.createDataFrame([(i, f"{prose}\n\n{text}\n\n{prose}") for i, text in texts.items()], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]): (r["similarity"], r["passage"]) for r in licenses.license_mentions(docs).collect()}
+    assert set(found) == {(i, name) for i, (name, _) in enumerate(TEMPLATES, 100)} | {(1, "MIT")}
+    assert found[1, "MIT"] == (1, "This project is licensed under the MIT License.")
+    assert all(found[i, name] == (1, wording) for i, (name, wording) in enumerate(TEMPLATES, 100))
