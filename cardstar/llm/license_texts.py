@@ -1,4 +1,6 @@
-"""Licence notices and short licence texts, without copyright lines."""
+"""Licence notices and short licence texts, without copyright lines; long ones are in full_licenses."""
+
+from importlib.resources import files
 
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -54,13 +56,16 @@ Unless required by applicable law or agreed to in writing, software distributed
 distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See
 the License for the specific language governing permissions and limitations under the License."""
 
-GPL_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the
-GNU General Public License as published by the Free Software Foundation, either version {version} of the
+GNU_NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the terms of the
+GNU {kind} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version.
 
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} for
 more details."""
+GNU_LICENSES = [("GPL", "program", "General Public License", ("2.0", "3.0")),
+                ("LGPL", "library", "Lesser General Public License", ("2.1", "3.0")),
+                ("AGPL", "program", "Affero General Public License", ("3.0",))]
 
 MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
@@ -76,13 +81,16 @@ TEMPLATES = [
     ("BSD-3-Clause", f"{BSD_CONDITIONS}\n\n{BSD_ENDORSEMENT}\n\n{BSD_DISCLAIMER}"),
     ("Apache-2.0", APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", GPL_NOTICE.format(version=2)),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", GPL_NOTICE.format(version=3)),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *((f"{name}-{version}", wording.format(work=work, kind=kind, version=version.removesuffix(".0")))
+      for name, work, kind, versions in GNU_LICENSES for version in versions
+      for wording in (GNU_NOTICE, "This work is licensed under the GNU {kind}, version {version}.")),
     ("MPL-2.0", MPL_NOTICE),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC0-1.0", "Released under CC0 1.0 Universal."),
+    ("Unlicense", "Released under the Unlicense license."),
+    *((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+      for file in sorted(files(__package__).joinpath("full_licenses").iterdir(), key=lambda file: file.name)),
 ]

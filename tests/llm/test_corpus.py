@@ -142,4 +142,13 @@ def test_licences_inside_longer_documents(spark):
     found = {(r["doc_id"], r["license"]): (r["similarity"], r["passage"]) for r in licenses.license_mentions(docs).collect()}
     assert set(found) == {(i, name) for i, (name, _) in enumerate(TEMPLATES, 100)} | {(1, "MIT")}
     assert found[1, "MIT"] == (1, "This project is licensed under the MIT License.")
-    assert all(found[i, name] == (1, wording) for i, (name, wording) in enumerate(TEMPLATES, 100))
+    assert all(found[i, name][0] == 1 for i, (name, _) in enumerate(TEMPLATES, 100))
+    assert found[100, "MIT"] == (1, MIT_TEXT)
+
+
+def test_full_licence_texts(spark):
+    """Without the appendix, which holds the notice for source files."""
+    full = {name: re.split("END OF TERMS AND CONDITIONS|Exhibit A - ", text)[0] for name, text in TEMPLATES}
+    names = ["AGPL-3.0", "Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    docs = spark.createDataFrame([(name, full[name]) for name in names], "doc_id string, text string")
+    assert sorted((r["doc_id"], r["license"]) for r in licenses.license_mentions(docs).collect()) == [(x, x) for x in names]
