@@ -27,12 +27,19 @@ DROPPED = {"aside", "button", "dialog", "fieldset", "footer", "form", "head", "h
            "title", "xmp"}
 DROPPED_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar",
                  "navigation", "search"}
-# Words in class and id names that mark what surrounds an article.
+# Dropped elements that hold no shown text, and those that are surroundings even where a page has nothing else.
+UNSHOWN = {"button", "head", "iframe", "noembed", "noframes", "noscript", "object", "script", "select", "style", "svg",
+           "template", "textarea", "title", "xmp"}
+SURROUNDINGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
+# Class and id names that mark what surrounds an article.
 DROPPED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
                  "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead",
                  "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
                  "promotion", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social",
-                 "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+                 "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+                 "ad-container", "ad-slot", "comment-list", "comments-area", "cookie-banner", "cookie-consent",
+                 "cookie-notice", "main-menu", "main-nav", "nav-menu", "page-footer", "related-articles",
+                 "related-posts", "share-buttons", "site-footer", "site-header", "site-nav", "social-share"}
 # Elements whose open tag ends an open element of the given kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -40,7 +47,7 @@ BARRIERS = {"ul", "ol", "dl", "table", "select", "body", "article", "section", "
             "header", "form"}
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-NAMED = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 SPACE = re.compile(r"\s+")
 
 
@@ -57,11 +64,11 @@ def surrounds(tag: str, attributes: str) -> bool:
     """Whether an element belongs to what surrounds an article."""
     if tag in DROPPED:
         return True
-    for name, *values in NAMED.findall(attributes):
+    for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if (name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in DROPPED_ROLES
                 or name in ("class", "id") and tag not in ("html", "body", "article", "main")
-                and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", value))):
+                and not DROPPED_NAMES.isdisjoint(value.split())):
             return True
     return False
 
@@ -107,8 +114,8 @@ def parse(html: str) -> Node:
     return root
 
 
-def in_order(root: Node) -> Iterator[tuple[Node | str, bool]]:
-    """Texts and elements in page order, elements again when they end; dropped ones are left out.
+def in_order(root: Node, dropped: bool = False) -> Iterator[tuple[Node | str, bool]]:
+    """Texts and elements in page order, elements again when they end; dropped ones are left out unless wanted.
     A stack, since broken pages nest without end."""
     stack: list[tuple[Node | str, bool]] = [(root, False)]
     while stack:
@@ -116,7 +123,7 @@ def in_order(root: Node) -> Iterator[tuple[Node | str, bool]]:
         yield node, ends
         if not ends and isinstance(node, Node):
             stack.append((node, True))
-            stack.extend((x, False) for x in reversed(node.children) if isinstance(x, str) or not x.dropped)
+            stack.extend((x, False) for x in reversed(node.children) if isinstance(x, str) or dropped or not x.dropped)
 
 
 def blocks(root: Node) -> list[str]:
@@ -134,6 +141,41 @@ def blocks(root: Node) -> list[str]:
     return [text for x in out if (text := SPACE.sub(" ", unescape(x)).strip())]
 
 
+def points(length: int, commas: int) -> float:
+    """What a paragraph earns."""
+    return 1 + commas + min(length / 100, 3)
+
+
+def keep_wrappers(root: Node) -> None:
+    """Keep elements that look like surroundings but are wrapped around the article: around the main element,
+    all article elements or, on pages without these, most of the paragraph points."""
+    held: dict[int, list[float]] = {}  # main elements, article elements and points inside
+    wrappers, links, unshown = [], 0, 0
+    for node, ends in in_order(root, dropped=True):
+        if isinstance(node, str):
+            continue
+        links += (node.tag == "a") * (-1 if ends else 1)
+        unshown += (node.tag in UNSHOWN) * (-1 if ends else 1)
+        if not ends:
+            held[id(node)] = [0, 0, 0]
+            continue
+        own = held[id(node)]
+        text = "".join(x for x in node.children if isinstance(x, str)).strip()
+        if text and not links and not unshown and node.tag != "a":
+            own[2] += points(len(text), text.count(","))
+        if node.dropped and node.tag not in UNSHOWN:
+            wrappers.append((node, *own))
+        if node.parent:
+            up = held[id(node.parent)]
+            for i, x in enumerate((own[0] + (node.tag == "main"), own[1] + (node.tag == "article"), own[2])):
+                up[i] += x
+    mains, articles, total = held[id(root)]
+    for node, main, article, share in wrappers:
+        if main or not mains and node.tag not in SURROUNDINGS and (
+                article == articles if articles else share > total / 2):
+            node.dropped = False
+
+
 def score(root: Node) -> list[Node]:
     """Give every container its points; returns the containers."""
     links, scored = 0, []
@@ -154,9 +196,9 @@ def score(root: Node) -> list[Node]:
         if node.tag in BLOCKS and node.length - node.linked > 0 and not any(
                 isinstance(x, Node) and x.tag in BLOCKS and x.length for x in node.children):
             commas = "".join(x for x, _ in in_order(node) if isinstance(x, str)).count(",")
-            points, up = 1 + commas + min(node.length / 100, 3), node.parent or node
+            earned, up = points(node.length, commas), node.parent or node
             for share in (1, 0.5, 0.25, 0.125):
-                up.score += points * share
+                up.score += earned * share
                 scored.append(up)
                 if not up.parent:
                     break
@@ -167,6 +209,7 @@ def score(root: Node) -> list[Node]:
 def main_text(html: str | None) -> str:
     """Blocks of the article, one per line; empty if the page has none."""
     root = parse(html or "")
+    keep_wrappers(root)
     found = score(root)
     if not found:
         return "\n".join(blocks(root))

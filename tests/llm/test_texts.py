@@ -99,6 +99,16 @@ def test_odd_pages(spark):
     assert [r["text"] for r in extraction.extracted(pages).orderBy("page_id").collect()] == ["", "", "Lone text", "", "deep"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div style="overflow:hidden"', 'div class="layout has-sidebar"', 'div class="content-sidebar-wrap"', "form action='/'",
+    'div class="widget"', 'div data-role="x" title="id=menu"'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrapped_articles_stay(wrapper, inner):
+    html = (f"<body><{wrapper}><{inner}><p>A first paragraph, of some length.</p><p>See the <a href='/hidden-gems'>gems</a> "
+            f"of the town.</p></{inner}></{wrapper.split()[0]}><footer>Imprint</footer></body>")
+    assert extraction.main_text(html) == "A first paragraph, of some length.\nSee the gems of the town."
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).round(3).tolist()) for i in range(700)]
