@@ -2,7 +2,7 @@
 
 Each paragraph earns points for its length and its commas and passes them to its ancestors,
 fewer the further up. A container's points are discounted by the share of its text that is
-links. The best container is the article, with those of its siblings that score well too.
+links. The best container is the article, with those of its siblings that aren't mostly links.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ BARRIERS = {"ul", "ol", "dl", "table", "select", "body", "article", "section", "
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+# An unquoted value keeps its last slash, as in <a href=/>, so that the element stays open.
+BARE_VALUE = re.compile(r"=\s*[^\s\"'=]*/\Z")
 SPACE = re.compile(r"\s+")
 
 
@@ -108,7 +110,7 @@ def parse(html: str) -> Node:
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
-        elif tag not in VOID and not attributes.endswith("/"):
+        elif tag not in VOID and (not attributes.endswith("/") or BARE_VALUE.search(attributes)):
             here = node
     here.children.append(html[at:])
     return root
@@ -206,6 +208,25 @@ def score(root: Node) -> list[Node]:
     return list(dict.fromkeys(scored))
 
 
+def with_siblings(best: Node) -> Node:
+    """An element of the container and what stands beside it, up to the main element if there is one.
+    Surroundings and siblings of many links are left out."""
+    top = best
+    while top and top.tag != "main":
+        top = top.parent
+    top = top or best.parent
+    whole = Node("div", None)
+    whole.children = [best]
+    while best is not top and best.parent and best.tag != "body":
+        beside = best.parent.children
+        at = next(i for i, x in enumerate(beside) if x is best)
+        before, after = ([x for x in part if isinstance(x, str) or not x.dropped and x.linked <= 0.25 * x.length]
+                         for part in (beside[:at], beside[at + 1:]))
+        whole.children = before + whole.children + after
+        best = best.parent
+    return whole
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the article, one per line; empty if the page has none."""
     root = parse(html or "")
@@ -215,19 +236,11 @@ def main_text(html: str | None) -> str:
         return "\n".join(blocks(root))
     value = {id(x): x.score * (1 - x.linked / max(x.length, 1)) for x in found}
     best = max(found, key=lambda x: value[id(x)])
-    # An article element holds the whole article even where one of its sections scores best.
+    # An article element holds all of its sections even where one of them scores best.
     up = best
     while up and up.tag not in ("article", "main"):
         up = up.parent
-    best = up or best
-    if not best.parent or best.tag in ("article", "main", "body"):
-        chosen = [best]
-    else:
-        enough = max(10, 0.2 * value.get(id(best), 0))
-        chosen = [x for x in best.parent.children if isinstance(x, Node) and not x.dropped
-                  and (x is best or value.get(id(x), 0) >= enough or x.tag in ("p", "h1", "h2", "h3") and x.length
-                       and x.linked < 0.25 * x.length)]
-    return "\n".join(text for x in chosen for text in blocks(x))
+    return "\n".join(blocks(with_siblings(up or best)))
 
 
 def extracted(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -109,6 +109,21 @@ def test_wrapped_articles_stay(wrapper, inner):
     assert extraction.main_text(html) == "A first paragraph, of some length.\nSee the gems of the town."
 
 
+LONG = "<p>" + "A long paragraph, with commas, of the story, " * 9 + "ends.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div>{long}</div><div><p>Short one.</p></div><h4>Head</h4><ul><li>point</ul><table><tr><td>cell</table>"
+    "<blockquote>Quote</blockquote>",
+    "<article>{long}</article><article><p>Short one.</p></article><article><h4>Head</h4>point<p>cell<p>Quote</article>",
+    "<main><p>Short one.</p><div><h4>Head</h4><article>{long}</article></div><p>point<p>cell<p>Quote</main>"])
+def test_short_siblings_stay(page):
+    html = f"<body>{page.format(long=LONG)}<div><a href=/>Other, story</a></div><footer>Imprint</footer></body>"
+    text = extraction.main_text(html).split("\n")
+    assert sorted(x for x in text if len(x) < 100) == ["Head", "Quote", "Short one.", "cell", "point"]
+    assert len(text) == 6
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).round(3).tolist()) for i in range(700)]
