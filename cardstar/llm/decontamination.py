@@ -15,6 +15,9 @@ from cardstar.llm.tables import stored
 
 WORDS = 5
 CONTAINMENT = 0.8
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF"
+            r"\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]")
 # Rows of an items' table that are sent to every executor; a larger one is joined by shuffling.
 BROADCAST_ROWS = 500_000
 
@@ -25,6 +28,11 @@ def normal_words(text: str | Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def spaced_words(text: str) -> Column:
+    """Normal words; in scripts without spaces each character is one."""
+    return normal_words(F.regexp_replace(text, UNSPACED, " $0 "))
+
+
 def shingle_starts(words: Column, length: int) -> Column:
     """Positions at which a shingle begins: one for fewer words than a shingle, none for no words."""
     return (F.when(F.size(words) == 0, F.array().cast("array<int>"))
@@ -56,7 +64,7 @@ def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFra
     """
     hashes = F.array_sort(F.array_distinct(shingle_hashes(F.col("words"))))
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))
-    return (items.select("item_id", normal_words("text").alias("words")).select("item_id", hashes.alias("hashes"))
+    return (items.select("item_id", spaced_words("text").alias("words")).select("item_id", hashes.alias("hashes"))
             .where(F.size("hashes") > 0)
             .select("item_id", F.explode(F.slice("hashes", 1, (F.floor((1 - containment) * largest) + 1).cast("int")))
                     .alias("hash")))
@@ -65,21 +73,22 @@ def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFra
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """doc_id, item_id and containment for each document that holds enough of an item.
 
-    Texts are compared whole, as lower-case words without punctuation. Null and wordless texts
+    Texts are compared whole, as lower-case words without punctuation; in scripts without
+    spaces each character is a word. Null and wordless texts
     match nothing. An item or document of fewer words than a shingle is one shingle, so such an
     item is found only where it is the whole document. Repeated rows count once.
     """
     sketches = small(stored(item_sketches(items, containment), "item-sketches"))
-    words = docs.select("doc_id", normal_words("text").alias("words"))
+    words = docs.select("doc_id", spaced_words("text").alias("words"))
     candidates = stored(words.select("doc_id", F.explode(shingle_hashes(F.col("words"))).alias("hash"))
                         .join(sketches, "hash").select("doc_id", "item_id").distinct(), "candidates")
 
     item_shingles = small(stored(
-        items.select("item_id", normal_words("text").alias("words"))
+        items.select("item_id", spaced_words("text").alias("words"))
         .select("item_id", shingle_texts(F.col("words")).alias("shingles")).distinct()
         .select("item_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "item-shingles"))
     suspects = docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
-    return (suspects.select("doc_id", normal_words("text").alias("words"))
+    return (suspects.select("doc_id", spaced_words("text").alias("words"))
             .select("doc_id", F.explode(shingle_texts(F.col("words"))).alias("shingle"))
             .join(item_shingles, "shingle")
             .groupBy("doc_id", "item_id", "n").agg(F.count_distinct("shingle").alias("held"))

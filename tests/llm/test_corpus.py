@@ -123,6 +123,14 @@ def test_benchmark_items_inside_documents(spark):
     assert decontamination.contained_items(docs, items.limit(0)).collect() == []
 
 
+def test_benchmark_items_without_spaces(spark):
+    items = spark.createDataFrame([(1, "今天天气很好我们去公园散步"), (2, "วันนี้อากาศดีมากเราไปเดินเล่น")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "他说今天天气很好我们去公园散步然后回家。"), (2, "เขาบอกว่าวันนี้อากาศดีมากเราไปเดินเล่นกัน"), (3, "他说今天很好。")],
+                                 "doc_id long, text string")
+    found = decontamination.contained_items(docs, items).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_licences(spark):
     docs = spark.createDataFrame([
         (1, "Some prose.\nreleased under the MIT license\nMore prose."), (2, f"Intro line\n\n{MIT_TEXT.lower()}"),
