@@ -1,25 +1,24 @@
 """Exact nearest vectors by inner product: a KD-tree for each shard.
 
-Vectors are dealt into shards. A shard's tree splits at the median of its widest dimension and
-keeps a tight box around the vectors of each node; the box bounds their product with a query. A
-search opens the most promising box first and stops when no box can beat the query's kth score.
-Queries first search the shard they lie in; the kth score found there goes with them to all others.
+The upper levels of one tree cut the vectors into shards. A shard's own tree splits at the median
+of its widest dimension and keeps a tight box around the vectors of each node; the box bounds
+their product with a query. A search opens the most promising box first and stops when no box
+can beat the query's kth score. Queries first search the cell they lie in; the kth score found
+there goes with them to those other cells whose boxes can beat it.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardstar.llm.cells import exact, into_cells
 from cardstar.llm.tables import stored
 
-SHARD_ROWS = 4096
-BLOCK_QUERIES = 8192
 LEAF = 256
 FOUND = "query_id long, vec_id long, score long"
 
@@ -79,66 +78,42 @@ def search(tree: Tree, ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray
     return out
 
 
-def exact(vectors: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
-    """The arrays as doubles, which multiply fast, if all products and sums stay exact; else as they are."""
-    most = max((int(np.abs(x).max(initial=0)) for x in (vectors, *others)), default=0)
-    kind = np.float64 if most ** 2 * vectors.shape[1] < 2 ** 53 else vectors.dtype
-    return [x.astype(kind) for x in (vectors, *others)]
-
-
-def top_products(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = SHARD_ROWS,
-                 block_queries: int = BLOCK_QUERIES) -> DataFrame:
+def top_products(vectors: DataFrame, is_query: Column, k: int = 5, **sizes: int) -> DataFrame:
     """query_id, rank, vec_id, score: the ``k`` highest products of each query with any other row.
 
     vectors: vec_id and ``values``, an array of longs. Ties go to the smaller vec_id. Only
     vectors of equal length are compared; a query with fewer than k others gets all of them.
-    Rows of a query's own vec_id are never its results.
+    Rows of a query's own vec_id are never its results. sizes: as for ``into_cells``.
     """
-    vectors = stored(vectors.select("vec_id", "values", F.size("values").alias("dims"), is_query.alias("asks")), "vectors")
-    rows, asked = vectors.agg(F.count(F.lit(1)), F.coalesce(F.count_if("asks"), F.lit(0))).first()
-    shards, blocks = max(1, math.ceil(rows / shard_rows)), max(1, math.ceil(asked / block_queries))
-    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-
-    def at_home(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, asks = frame["vec_id"].to_numpy(), frame["asks"].to_numpy(bool)
-        if not asks.any():
-            return pd.DataFrame(columns=["query_id", "vec_id", "score"]).astype("int64")
-        points, = exact(np.stack(frame["values"]))
-        found = search(Tree(points), ids, points, points[asks], ids[asks], np.full(asks.sum(), -np.inf), k)
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    home = stored(vectors.groupBy("dims", "shard").applyInPandas(at_home, FOUND), "found-at-home")
-    kth = (home.groupBy("query_id").agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n"))
-           .select("query_id", F.when(F.col("n") >= k, F.col("least")).alias("least")))
-    queries = stored(vectors.where("asks").join(kth, F.col("vec_id") == F.col("query_id"), "left")
-                     .select("vec_id", "values", "dims", "least", F.col("shard").alias("home"),
-                             F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block")), "queries")
-
-    def away(frame: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        if frame.empty or asking.empty:
-            return pd.DataFrame(columns=["query_id", "vec_id", "score"]).astype("int64")
-        points, wanted = exact(np.stack(frame["values"]), np.stack(asking["values"]))
-        least = asking["least"].astype("float64").fillna(-np.inf).to_numpy()
-        found = search(Tree(points), frame["vec_id"].to_numpy(), points, wanted, asking["vec_id"].to_numpy(), least, k)
+    cells = into_cells(vectors.select("vec_id", "values"), is_query, **sizes)
+
+    def best_here(frame: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(frame) and len(asking):
+            points, wanted = exact(np.stack(frame["values"]), np.stack(asking["values"]))
+            found = search(Tree(points), frame["vec_id"].to_numpy(), points, wanted, asking["vec_id"].to_numpy(),
+                           asking["floor"].to_numpy(), k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    # Each block of queries meets each shard once.
-    key = ["dims", "shard", "block"]
-    every_block = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    every_shard = (queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
-                   .where(F.col("shard") != F.col("home")))
-    rest = every_block.groupBy(*key).cogroup(every_shard.groupBy(*key)).applyInPandas(away, FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (home.union(rest).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    ranked = lambda found: found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    at_home = cells.queries.withColumns({"floor": F.lit(float("-inf")), "cells": F.array("cell")})
+    home = stored(ranked(cells.meeting(at_home).applyInPandas(best_here, FOUND)).drop("rank"), "found-at-home")
+    kth = (home.groupBy("query_id").agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n"))
+           .select(F.col("query_id").alias("vec_id"), F.when(F.col("n") >= k, F.col("least").cast("double")).alias("floor")))
+    asking = cells.queries.join(kth, "vec_id", "left").withColumns({
+        "floor": F.coalesce("floor", F.lit(float("-inf"))), "top": F.lit(float("inf"))})
+    asking = stored(cells.reached(asking).withColumn("cells", F.array_remove("cells", F.col("cell"))), "queries")
+    return ranked(home.union(cells.meeting(asking).applyInPandas(best_here, FOUND))).select("query_id", "rank", "vec_id", "score")
 
 
-def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id and ``values``: each component times ``scale``, rounded down. Vectors that are null or
-    hold a null or non-finite component are left out."""
+def whole_vectors(embeddings: DataFrame, *others: str, scale: int = 256) -> DataFrame:
+    """vec_id, the ``others`` and ``values``: each component times ``scale``, rounded down. Vectors that
+    are null or hold a null or non-finite component are left out."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     values = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return embeddings.where(F.forall("embedding", finite) & (F.size("embedding") > 0)).select("vec_id", values.alias("values"))
+    return embeddings.where(F.forall("embedding", finite) & (F.size("embedding") > 0)).select(
+        "vec_id", *others, values.alias("values"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,7 +131,7 @@ def test_nearest_equal_brute_force(spark):
     rows += [(2000, None), (2050, [1.0, None] * 4), (2100, [float("nan")] * 8), (2150, [float("inf")] * 8), (2200, [1.0, 2.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     asks = F.col("vec_id") % 50 == 0
-    found = nearest.top_products(nearest.whole_vectors(table), asks, shard_rows=200, block_queries=10).collect()
+    found = nearest.top_products(nearest.whole_vectors(table), asks, part_rows=200, block_queries=10).collect()
     ids, vectors = np.arange(1100), np.floor(256 * np.array([v for _, v in rows[:1100]])).astype(int)
     expected = []
     for q in range(0, 1100, 50):
