@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardstar.session import fresh_folder
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     The result no longer depends on the work that made it, so a lost executor costs
@@ -16,7 +16,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
