@@ -177,12 +177,15 @@ class RunWriter:
 
 def write_runs(docs: DataFrame, byte_pairs: bytes, pieces: bytes, whole_groups: bool = True) -> DataFrame:
     """Stored runs of aligned documents and their pair counts; see ``RUN``."""
-    models = docs.sparkSession.sparkContext.broadcast((byte_pairs, pieces))
+    models = docs.sparkSession.sparkContext.broadcast({"models": (byte_pairs, pieces)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        left, right = BytePairs(models.value[0]), Pieces(models.value[1])
+        held_here = models.value  # a worker process keeps its copy of the broadcast, so later tasks find the tokenizers
+        if "sides" not in held_here:
+            held_here["sides"] = BytePairs(held_here["models"][0]), Pieces(held_here["models"][1])
+        left, right = held_here["sides"]
         sizes = [np.array([len(x) for x in side.tokens]) for side in (left, right)]
         vocabulary = max(map(len, sizes))
         writer = RunWriter(TaskContext.get().partitionId(), vocabulary)
