@@ -8,6 +8,7 @@ links. The best container is the article, with those of its siblings that aren't
 from __future__ import annotations
 
 import re
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from html import unescape
 
@@ -31,22 +32,27 @@ DROPPED_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo
 UNSHOWN = {"button", "head", "iframe", "noembed", "noframes", "noscript", "object", "script", "select", "style", "svg",
            "template", "textarea", "title", "xmp"}
 SURROUNDINGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
-# Class and id names that mark what surrounds an article.
-DROPPED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
-                 "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead",
-                 "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
-                 "promotion", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social",
-                 "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-                 "ad-container", "ad-slot", "comment-list", "comments-area", "cookie-banner", "cookie-consent",
-                 "cookie-notice", "main-menu", "main-nav", "nav-menu", "page-footer", "related-articles",
-                 "related-posts", "share-buttons", "site-footer", "site-header", "site-nav", "social-share"}
+# Words in class and id names that mark what never belongs to an article, even inside it.
+FOREIGN_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "comment", "comments", "cookie", "cookies",
+                 "disqus", "gdpr", "newsletter", "replies", "sidebar", "sponsor", "sponsored"}
+# Those that do so only beside an article; inside one they stand for its own parts unless they are the whole name.
+DROPPED_NAMES = FOREIGN_NAMES | {
+    "banner", "breadcrumb", "breadcrumbs", "consent", "footer", "header", "masthead", "menu", "modal", "nav", "navbar",
+    "navigation", "notice", "pagination", "popup", "promo", "promotion", "related", "respond", "share", "sharing", "signup",
+    "social", "subscribe", "toolbar", "widget"}
+# Words that make a name one of an article's own parts, as in entry-header, and those that only tell of a layout.
+OWN_NAMES = {"article", "body", "content", "entry", "heading", "main", "post", "section", "story", "text", "title"}
+LAYOUT_NAMES = {"has", "no", "with", "without"}
 # Elements whose open tag ends an open element of the given kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 BARRIERS = {"ul", "ol", "dl", "table", "select", "body", "article", "section", "div", "main", "aside", "nav", "footer",
             "header", "form"}
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TAG = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)|[!?])")
+QUOTE_OR_END = re.compile("[\"'>]")
+LONGEST_TAG = 32_768  # quotes that stay open for longer are ordinary signs
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 # An unquoted value keeps its last slash, as in <a href=/>, so that the element stays open.
 BARE_VALUE = re.compile(r"=\s*[^\s\"'=]*/\Z")
@@ -62,57 +68,103 @@ class Node:
         self.score, self.length, self.linked = 0.0, 0, 0
 
 
-def surrounds(tag: str, attributes: str) -> bool:
-    """Whether an element belongs to what surrounds an article."""
-    if tag in DROPPED:
+def dropped_name(name: str, inside: bool) -> bool:
+    """Whether a class or id name marks surroundings. inside: the element is part of an article."""
+    if name.lower() in DROPPED_NAMES:
+        return True
+    parts = {x.lower() for x in NAME_PART.findall(name)}
+    if not parts.isdisjoint(LAYOUT_NAMES):
+        return False
+    if not parts.isdisjoint(FOREIGN_NAMES):
+        return True
+    return not inside and parts.isdisjoint(OWN_NAMES) and not parts.isdisjoint(DROPPED_NAMES)
+
+
+def surrounds(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element belongs to what surrounds an article. inside: it stands in an article element."""
+    if tag in DROPPED and not (inside and tag == "header"):  # an article's own header holds its headline
         return True
     for name, *values in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values).lower()
-        if (name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in DROPPED_ROLES
+        name, value = name.lower(), "".join(values)
+        if (name == "hidden" or name == "aria-hidden" and value.lower() == "true"
+                or name == "role" and value.lower() in DROPPED_ROLES
                 or name in ("class", "id") and tag not in ("html", "body", "article", "main")
-                and not DROPPED_NAMES.isdisjoint(value.split())):
+                and any(dropped_name(x, inside) for x in value.split())):
             return True
     return False
 
 
+def tag_end(html: str, at: int) -> int:
+    """Where the tag that is open at this place ends; signs in quotes don't end it. -1 if it never does."""
+    limit = at + LONGEST_TAG
+    while found := QUOTE_OR_END.search(html, at, limit):
+        if found[0] == ">":
+            return found.start()
+        closing = html.find(found[0], found.end(), limit)
+        at = closing + 1 if closing >= 0 else found.end()
+    return html.find(">", at)
+
+
+class OpenElements:
+    """The open elements, outermost first, and how deep those of each tag lie."""
+
+    def __init__(self, root: Node):
+        self.nodes, self.depths, self.barriers = [root], defaultdict(list), [0]
+
+    def open(self, node: Node) -> None:
+        self.depths[node.tag].append(len(self.nodes))
+        if node.tag in BARRIERS:
+            self.barriers.append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close(self, tags: set[str], through: bool = False) -> None:
+        """Close the innermost element of these tags and all in it, if there is one. A barrier hides those
+        around it unless ``through``."""
+        depth = max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
+        if depth and (through or depth >= self.barriers[-1]):
+            while len(self.nodes) > depth:
+                node = self.nodes.pop()
+                self.depths[node.tag].pop()
+                if node.tag in BARRIERS:
+                    self.barriers.pop()
+
+
 def parse(html: str) -> Node:
-    """The element tree. Unclosed and misplaced tags are mended as browsers mostly do."""
-    root = here = Node("html", None)
-    at = 0
-    while found := MARKUP.search(html, at):
-        if found.start() > at:
-            here.children.append(html[at:found.start()])
-        at = found.end()
-        closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
+    """The element tree. Unclosed and misplaced tags are mended as browsers mostly do, in time that grows with the page."""
+    root = Node("html", None)
+    opened = OpenElements(root)
+    at = text = 0  # where to look on, and where text not yet taken begins
+    while found := TAG.search(html, at):
+        here = opened.nodes[-1]
+        closing, tag = found[1], (found[2] or "").lower()
+        if html.startswith("<!--", found.start()):
+            end = html.find("-->", found.start() + 4)
+            end = end + 2 if end >= 0 else len(html)
+        else:
+            end = tag_end(html, found.end()) if tag else html.find(">", found.end())
+            if end < 0:
+                break
+        if found.start() > text:
+            here.children.append(html[text:found.start()])
+        at = text = end + 1
         if not tag:
             continue
         if closing:
-            match = here
-            while match and match.tag != tag:
-                match = None if match.tag in BARRIERS and tag not in BARRIERS else match.parent
-            if match and match.parent:
-                here = match.parent
+            opened.close({tag}, through=tag in BARRIERS)
             continue
         if tag in BLOCKS:  # a block ends an open paragraph
-            match = here
-            while match and match.tag != "p" and match.tag not in BARRIERS:
-                match = match.parent
-            if match and match.tag == "p":
-                here = match.parent
+            opened.close({"p"})
         if tag in CLOSES:
-            match = here
-            while match and match.tag not in CLOSES[tag] and match.tag not in BARRIERS:
-                match = match.parent
-            if match and match.tag in CLOSES[tag]:
-                here = match.parent
-        node = Node(tag, here, surrounds(tag, attributes))
+            opened.close(CLOSES[tag])
+        attributes, here = html[found.end():end], opened.nodes[-1]
+        node = Node(tag, here, surrounds(tag, attributes, bool(opened.depths["article"])))
         here.children.append(node)
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            ending = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            at = text = ending.end() if ending else len(html)
         elif tag not in VOID and (not attributes.endswith("/") or BARE_VALUE.search(attributes)):
-            here = node
-    here.children.append(html[at:])
+            opened.open(node)
+    opened.nodes[-1].children.append(html[text:])
     return root
 
 
@@ -215,16 +267,18 @@ def with_siblings(best: Node) -> Node:
     while top and top.tag != "main":
         top = top.parent
     top = top or best.parent
-    whole = Node("div", None)
-    whole.children = [best]
+    whole = deque([best])
     while best is not top and best.parent and best.tag != "body":
         beside = best.parent.children
         at = next(i for i, x in enumerate(beside) if x is best)
         before, after = ([x for x in part if isinstance(x, str) or not x.dropped and x.linked <= 0.25 * x.length]
                          for part in (beside[:at], beside[at + 1:]))
-        whole.children = before + whole.children + after
+        whole.extendleft(reversed(before))
+        whole.extend(after)
         best = best.parent
-    return whole
+    article = Node("div", None)
+    article.children = list(whole)
+    return article
 
 
 def main_text(html: str | None) -> str:

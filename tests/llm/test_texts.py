@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -159,3 +160,34 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in model.scored(odd.drop("_raw")).collect())
     none = toxicity.fit(docs, docs.select("doc_id", "toxic").limit(0), ~toxicity.held_out())
     assert {r["score"] for r in none.scored(odd).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("name", [
+    "comment-section", "reader-comments", "post-comments", "ad-banner", "cookie-bar", "site-notice", "newsletter-signup",
+    "sidebar-left", "commentSection", "page_footer"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_surroundings_named_in_parts_go(name, tag):
+    html = (f'<body><{tag}><h1>Head</h1><p>A first paragraph, of some length, about the town.</p><p>The second, shorter one.</p>'
+            f'</{tag}><div class="{name}"><p>Not part, of it.</p></div></body>')
+    assert extraction.main_text(html) == "Head\nA first paragraph, of some length, about the town.\nThe second, shorter one."
+
+
+def test_parts_of_an_article_stay():
+    html = ('<article><header class="entry-header"><h1>Head</h1></header><p class="has-ads">First, long paragraph.</p>'
+            '<h2 class="section-header">Next</h2><div class="notice-board"><p>Second, long paragraph.</p></div>'
+            '<section class="reader-comments"><p>Nice, thanks.</p></section></article>')
+    assert extraction.main_text(html) == "Head\nFirst, long paragraph.\nNext\nSecond, long paragraph."
+
+
+@pytest.mark.parametrize("page", [
+    "<b>" * 100_000 + "deep" + "</i>" * 100_000, "<i><div>" + "<b>x" * 50_000 + "</i>" * 50_000, "<a title='>x" * 100_001,
+    "<div>x" * 100_000, "<p title=\"" * 100_001 + ">", "<a b" * 100_000, "<!-- <b " * 100_000, "<! <? " * 100_000])
+def test_broken_pages_take_linear_time(page):
+    started = time.process_time()
+    extraction.main_text(page)
+    assert time.process_time() - started < 4
+
+
+def test_signs_in_quotes():
+    assert extraction.main_text("<p title='a > b'>One, two.</p><p title=\"it's\">Three.</p>") == "One, two.\nThree."
+    assert extraction.main_text("<p title='a>One, two.</p><p>Three.") == "One, two.\nThree."
