@@ -28,6 +28,8 @@ END_ID = 2
 SEGMENT_IDS = 2_000_000
 BLOCK_IDS = 1 << 18
 LANES = 1024
+SLICE_ROWS = 4096
+JOINED_WORDS = 1000
 SCALE = 22  # frequencies of a segment add up to 2 ** SCALE
 LOW = np.uint64(1 << 31)  # states stay in [2 ** 31, 2 ** 63)
 WORD = np.uint64(32)
@@ -133,23 +135,40 @@ class ChunkEncoder:
     """Encodes texts by their words, each distinct word once.
 
     Only for tokenizers that never join text across white space, nor letters with the
-    punctuation that ends a word.
+    punctuation that ends a word, and whose entries at the end of a word say so.
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for x, i in self.tokenizer.get_vocab().items() if x.endswith("</w>")]] = True
         self.remembered = remembered
         # Chunks used lately, and those used before: the latter go when the former fill up.
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def encoded(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def ids_of(self, chunks: list[str]) -> list[bytes]:
         """The ids of distinct chunks, as bytes."""
         pieces = [self.recent.get(x) or self.older.get(x) for x in chunks]
         new = [i for i, x in enumerate(pieces) if x is None]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast([chunks[i] for i in new], add_special_tokens=False)):
-            pieces[i] = array("I", found.ids).tobytes()
+        # Words of letters alone are encoded many at a time; their last tokens tell them apart.
+        words = [i for i in new if chunks[i].isalpha()]
+        for first in range(0, len(words), JOINED_WORDS):
+            part = words[first:first + JOINED_WORDS]
+            ids = np.array(self.encoded([" ".join([chunks[i] for i in part])])[0], np.uint32)
+            ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            if len(ends) == len(part):  # else a letter turned into several signs
+                coded, start = ids.tobytes(), 0
+                for i, end in zip(part, ends.tolist()):
+                    pieces[i] = coded[start:end]
+                    start = end
+        rest = [i for i in new if pieces[i] is None]
+        for i, ids in zip(rest, self.encoded([chunks[i] for i in rest])):
+            pieces[i] = array("I", ids).tobytes()
         self.recent.update(zip(chunks, pieces))
         if len(self.recent) > self.remembered // 2:
             self.recent, self.older = {}, self.recent
@@ -180,12 +199,16 @@ def write_segments(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -
     Documents are sorted across the cluster first, so each part holds a range of doc_id. A
     null text is an empty one. Segments end with the document that fills them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast({"model": tokenizer_json})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, segment = ChunkEncoder(shared.value), TaskContext.get().partitionId(), 0
+        # A worker process keeps its copy of the broadcast, so later tasks find the encoder and the words it knows.
+        held_here = shared.value
+        if "encoder" not in held_here:
+            held_here["encoder"] = ChunkEncoder(held_here["model"])
+        encoder, part, segment = held_here["encoder"], TaskContext.get().partitionId(), 0
         doc_ids, ids, held = [], [], 0
 
         def full() -> pa.RecordBatch:
@@ -193,8 +216,8 @@ def write_segments(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            for first in range(0, batch.num_rows, 1024):
-                piece = batch.slice(first, 1024)
+            for first in range(0, batch.num_rows, SLICE_ROWS):
+                piece = batch.slice(first, SLICE_ROWS)
                 for doc, found in zip(piece["doc_id"].to_pylist(), encoder.encode(piece["text"])):
                     doc_ids.append(doc)
                     ids.append(np.append(found, np.uint32(end_id)))
