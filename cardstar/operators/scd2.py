@@ -50,9 +50,9 @@ def pad_columns(dim: DataFrame, source: DataFrame) -> DataFrame:
     return dim.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing}) if missing else dim
 
 
-def scd2_apply(dim: DataFrame | None, source: DataFrame, keys: Sequence[str], as_of,
+def scd2_merge(active: DataFrame | None, source: DataFrame, keys: Sequence[str], as_of,
                sequence_col: str = "modifiedDate", exclude: Sequence[str] = ()) -> DataFrame:
-    """The whole SCD2 step for one load, as a pure function of the old dimension.
+    """One load against the active versions. ``change`` says what becomes of each row: ``kept``, ``closed`` or ``opened``.
 
     * key without an active version: open the source row;
     * source strictly newer by ``sequence_col`` and some compared column differs
@@ -60,10 +60,10 @@ def scd2_apply(dim: DataFrame | None, source: DataFrame, keys: Sequence[str], as
       open the source row;
     * otherwise nothing; the active version keeps its own ``sequence_col``.
 
-    Closed versions are never touched and keys absent from the source stay active.
+    Keys absent from the source stay active. A load that is replayed on its own result keeps every row.
     One full outer join of the active versions with the source yields every output
-    row (kept, closed or opened) through a single explode, so the step is one shuffle
-    on the key. Without a dimension this is :func:`scd2_initial`.
+    row through a single explode, so the step is one shuffle on the key and does not
+    read the closed versions. Without versions this is :func:`scd2_initial`.
 
     Source rows with a null key are left out. Of those that share a key the highest
     sequence counts, then the greatest values from left to right.
@@ -71,16 +71,14 @@ def scd2_apply(dim: DataFrame | None, source: DataFrame, keys: Sequence[str], as
     for key in keys:
         source = source.where(F.col(key).isNotNull())
     source = latest_per_key(source, keys, [sequence_col, *[c for c in source.columns if c not in (*keys, sequence_col)]])
-    if dim is None:
-        return scd2_initial(source, keys, as_of)
+    if active is None:
+        return scd2_initial(source, keys, as_of).withColumn("change", F.lit("opened"))
     start = _ts(as_of)
-    dim = pad_columns(dim, source)
+    active = pad_columns(active, source)
     data_cols = list(source.columns)
     compare = compared_columns(source, keys, sequence_col, exclude)
     out_cols = ["surrogate_key", *data_cols, "is_active", "start_date", "end_date"]
 
-    active = dim.where(F.col("is_active"))
-    closed = dim.where(~F.col("is_active")).select(*out_cols)
     t = active.select(*[F.col(c).alias(f"t__{c}") for c in out_cols], F.lit(True).alias("t__present"))
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in data_cols], F.lit(True).alias("s__present"))
     cond = [t[f"t__{k}"] == s[f"s__{k}"] for k in keys]
@@ -98,15 +96,30 @@ def scd2_apply(dim: DataFrame | None, source: DataFrame, keys: Sequence[str], as
         *[F.col(f"t__{c}").alias(c) for c in data_cols],
         (~close).alias("is_active"),
         F.col("t__start_date").alias("start_date"),
-        F.when(close, start).otherwise(F.col("t__end_date")).alias("end_date"))
+        F.when(close, start).otherwise(F.col("t__end_date")).alias("end_date"),
+        F.when(close, "closed").otherwise("kept").alias("change"))
     new_row = F.struct(
         surrogate_key([f"s__{k}" for k in keys], start).alias("surrogate_key"),
         *[F.col(f"s__{c}").alias(c) for c in data_cols],
-        F.lit(True).alias("is_active"), start.alias("start_date"), open_end().alias("end_date"))
+        F.lit(True).alias("is_active"), start.alias("start_date"), open_end().alias("end_date"),
+        F.lit("opened").alias("change"))
     rows = F.array(F.when(t_here, kept_row), F.when(opened, new_row))
-    touched = (joined.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("v"))
-               .select("v.*"))
-    return touched.unionByName(closed)
+    return joined.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("v")).select("v.*")
+
+
+def _merge_whole(dim: DataFrame | None, source: DataFrame, *how) -> DataFrame:
+    """:func:`scd2_merge` of a whole dimension; its closed versions are kept as they are."""
+    if dim is None:
+        return scd2_merge(None, source, *how)
+    merged = scd2_merge(dim.where("is_active"), source, *how)
+    closed = pad_columns(dim, source).where("NOT is_active").withColumn("change", F.lit("kept"))
+    return merged.unionByName(closed.select(*merged.columns))
+
+
+def scd2_apply(dim: DataFrame | None, source: DataFrame, keys: Sequence[str], as_of,
+               sequence_col: str = "modifiedDate", exclude: Sequence[str] = ()) -> DataFrame:
+    """The whole dimension after one load, by the rules of :func:`scd2_merge`."""
+    return _merge_whole(dim, source, keys, as_of, sequence_col, exclude).drop("change")
 
 
 def scd2_changes(dim: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -165,24 +178,14 @@ def active_keys(dim: DataFrame, keys: Sequence[str], sk_name: str) -> DataFrame:
     return dim.where(F.col("is_active")).select(*keys, F.col("surrogate_key").alias(sk_name))
 
 
-def row_changed(old: DataFrame, new: DataFrame, keys: Sequence[str], sequence_col: str = "modifiedDate",
-                exclude: Sequence[str] = ()) -> Column:
-    """For a join of ``old`` and ``new`` on the keys: true when any compared column
-    differs null-safely (keys, sequence and SCD2 columns are ignored)."""
-    compare = [c for c in compared_columns(new, keys, sequence_col, exclude) if c in old.columns]
-    return any_differs((old[c], new[c]) for c in compare)
-
-
 def scd2_expire(dim: DataFrame, source: DataFrame, keys: Sequence[str], as_of,
                 sequence_col: str = "modifiedDate", exclude: Sequence[str] = ()) -> DataFrame:
     """The existing versions after a load: changed ones closed at ``as_of``, the rest as
     they were. Together with :func:`scd2_new_versions` this is :func:`scd2_apply`."""
-    out = scd2_apply(dim, source, keys, as_of, sequence_col, exclude)
-    return out.where(F.col("start_date") != _ts(as_of))
+    return _merge_whole(dim, source, keys, as_of, sequence_col, exclude).where("change != 'opened'").drop("change")
 
 
 def scd2_new_versions(dim: DataFrame | None, source: DataFrame, keys: Sequence[str], as_of,
                       sequence_col: str = "modifiedDate", exclude: Sequence[str] = ()) -> DataFrame:
-    """The versions a load opens: new keys and keys whose active version it closes."""
-    out = scd2_apply(dim, source, keys, as_of, sequence_col, exclude)
-    return out.where(F.col("start_date") == _ts(as_of))
+    """The versions a load opens: new keys and keys whose active version it closes. None if it is replayed."""
+    return _merge_whole(dim, source, keys, as_of, sequence_col, exclude).where("change = 'opened'").drop("change")

@@ -117,20 +117,20 @@ def test_daily_runs_failures_and_backlog_give_the_same_tables(spark, tmp_path, m
     base = str(tmp_path)
     feeds = {spec.source: [] for spec in FEEDS}
     load = DailyLoad(spark, f"{base}/landing", f"{base}/daily")
-    # Each layer fails once; the next day's run finishes what the failed one left.
-    broken = {RUNS[0]: "load_silver", RUNS[1]: "load_dimensions", RUNS[2]: "load_fact"}
+    # Each layer fails once, after its other tables; the next day's run finishes what the failed one left.
+    broken = {RUNS[0]: "merchants_data", RUNS[1]: "dim_cards", RUNS[2]: "fact_transactions"}
     for run in RUNS:
         _land_until(base, run, feeds)
         if run in broken:
-            real, layer = getattr(DailyLoad, broken[run]), broken[run]
+            real = DailyLoad._store
 
-            def fail(self, as_of, real=real, run=run):
-                if as_of == run:
+            def fail(self, table, rows, as_of, counted, real=real, run=run):
+                if (table, as_of) == (broken[run], run):
                     raise RuntimeError("made up for the test")
-                return real(self, as_of)
+                return real(self, table, rows, as_of, counted)
 
             with monkeypatch.context() as patch:
-                patch.setattr(DailyLoad, layer, fail)
+                patch.setattr(DailyLoad, "_store", fail)
                 with pytest.raises(RuntimeError):
                     load.run(run)
             assert load.run_log().where(F.col("run_as_of") == F.lit(run)).where("status = 'FAILED'").count() > 0
@@ -141,15 +141,16 @@ def test_daily_runs_failures_and_backlog_give_the_same_tables(spark, tmp_path, m
     columns = {name: getattr(wh, name).columns for name in TABLES}
     want = _contents(lambda name: getattr(wh, name), columns)
     assert _contents(load.table, columns) == want
-    assert load.run_log().where("status = 'FAILED'").count() == 0
+    finished = lambda x: x.run_log().where("run NOT LIKE '%failed'")
+    assert finished(load).where("status = 'FAILED'").count() == 0
     load.run(RUNS[-1])
     assert _contents(load.table, columns) == want
 
-    backlog = DailyLoad(spark, f"{base}/landing", f"{base}/backlog")
+    backlog = DailyLoad(spark, f"{base}/landing", f"{base}/backlog", silver="backlog_silver", gold="backlog_gold")
     backlog.run(RUNS[-1])
     assert _contents(backlog.table, columns) == want
     log = ["run_as_of", "table_name", "records_processed", "status"]
-    assert _sorted(backlog.run_log(), log) == _sorted(load.run_log(), log)
+    assert _sorted(finished(backlog), log) == _sorted(finished(load), log)
 
     fact = load.table("fact_transactions")
     assert fact.where(F.col("transaction_id") == 105).count() == 2
