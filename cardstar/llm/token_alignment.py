@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,13 @@ from tokenizers import Tokenizer
 from cardstar.llm.tables import stored
 
 RUN_LINKS = 1 << 20
-BATCH_CHARACTERS = 1 << 20
+BATCH_CHARACTERS = 1 << 21
+JOINED_CHUNKS = 1000
+# White space of the Unicode standard. A chunk ends before a space or line feed that follows another sign.
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+OTHER_SPACES = SPACES.replace(r"\t-\r ", r"\t\x0b-\r")
+CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+(?:[{OTHER_SPACES}][{SPACES}]*[^{SPACES}]*)*|[{SPACES}]+")
+FIRST = " ."  # stands before joined chunks, so that the added space never belongs to one of them
 RUN = pa.schema([
     ("run", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("n_a", pa.list_(pa.int64())), ("n_b", pa.list_(pa.int64())),
     ("n_groups", pa.list_(pa.int64())), ("n_links", pa.list_(pa.int64())), ("groups", pa.list_(pa.string())),
@@ -48,7 +55,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class BytePairs:
-    """A byte-level tokenizer of the tokenizers library; it sees a text after one space."""
+    """A byte-level tokenizer of the tokenizers library."""
 
     def __init__(self, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
@@ -60,11 +67,12 @@ class BytePairs:
             self.tokens[i] = bytes(letters[x] for x in entry)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        """The ids of texts that begin with a space."""
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class Pieces:
-    """A sentencepiece tokenizer, which adds the space itself."""
+    """A sentencepiece tokenizer, which adds the first space itself."""
 
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
@@ -73,7 +81,64 @@ class Pieces:
                        for i in range(self.model.get_piece_size())]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+        return self.model.encode([t[1:] for t in texts], num_threads=1)
+
+
+class BothSides:
+    """Encodes texts with two byte-pair tokenizers, each distinct chunk once.
+
+    Neither tokenizer has an entry in which a space or a line feed follows another sign, and the byte-level one
+    parts white space from what stands before it. So a chunk that begins with a space or line feed is coded
+    alike wherever it stands.
+    """
+
+    def __init__(self, left: BytePairs, right: Pieces, remembered: int = 400_000):
+        self.sides, self.remembered = (left, right), remembered
+        self.sizes = [np.array([len(x) for x in side.tokens]) for side in self.sides]
+        # Chunks used lately and those used before, as the ids of both sides; None if these don't spell the chunk.
+        self.recent: dict[str, tuple[bytes, bytes] | None] = {}
+        self.older: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def learn(self, chunks: list[str]) -> None:
+        whole = "".join([FIRST, *chunks])
+        ends = np.cumsum([len(x.encode()) for x in (FIRST, *chunks)])
+        coded = []
+        for side, sizes in zip(self.sides, self.sizes):
+            ids = np.array(side.encode([whole])[0], np.uint32)
+            stops = np.cumsum(sizes[ids])
+            at = np.searchsorted(stops, ends)
+            if b"".join([side.tokens[i] for i in ids.tolist()]) != whole.encode() or not (stops[at] == ends).all():
+                coded = None  # some chunk doesn't come back, or ends in white space
+                break
+            at, raw = ((at + 1) * 4).tolist(), ids.tobytes()
+            coded.append([raw[a:b] for a, b in zip(at, at[1:])])
+        if coded:
+            self.recent.update(zip(chunks, zip(*coded)))
+        elif len(chunks) > 1:
+            self.learn(chunks[:len(chunks) // 2])
+            self.learn(chunks[len(chunks) // 2:])
+        else:
+            self.recent[chunks[0]] = None
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+        """The ids of each text, after a space, on both sides; None if either side doesn't give the text back."""
+        if len(self.recent) > self.remembered // 2:
+            self.recent, self.older = {}, self.recent
+        parted = [CHUNK.findall(f" {t}") for t in texts]
+        new = []
+        for chunk in set().union(*parted) - self.recent.keys():
+            if chunk in self.older:
+                self.recent[chunk] = self.older[chunk]
+            else:
+                new.append(chunk)
+        for first in range(0, len(new), JOINED_CHUNKS):
+            self.learn(new[first:first + JOINED_CHUNKS])
+        out = []
+        for chunks in parted:
+            coded = [self.recent[x] for x in chunks]
+            out.append(None if None in coded else tuple(
+                np.frombuffer(b"".join([x[side] for x in coded]), np.uint32) for side in (0, 1)))
+        return out
 
 
 @dataclass
@@ -95,10 +160,10 @@ class Alignment:
     link_ends: np.ndarray
 
 
-def align(a: list[list[int]], b: list[list[int]], sizes_a: np.ndarray, sizes_b: np.ndarray) -> Alignment:
+def align(a: list[np.ndarray], b: list[np.ndarray], sizes_a: np.ndarray, sizes_b: np.ndarray) -> Alignment:
     """Align the tokens of texts; both sides of a text cover the same bytes. sizes: bytes of each vocabulary entry."""
     ends_a, ends_b = (np.cumsum([len(x) for x in side], dtype=np.int64) for side in (a, b))
-    a, b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (a, b))
+    a, b = (np.concatenate(side).astype(np.int64) for side in (a, b))
     stop_a, stop_b = np.cumsum(sizes_a[a]), np.cumsum(sizes_b[b])
     size = int(stop_a[-1]) if len(a) else 0
     in_a, in_b = np.zeros(size + 1, bool), np.zeros(size + 1, bool)
@@ -184,26 +249,23 @@ def write_runs(docs: DataFrame, byte_pairs: bytes, pieces: bytes, whole_groups:
 
         held_here = models.value  # a worker process keeps its copy of the broadcast, so later tasks find the tokenizers
         if "sides" not in held_here:
-            held_here["sides"] = BytePairs(held_here["models"][0]), Pieces(held_here["models"][1])
-        left, right = held_here["sides"]
-        sizes = [np.array([len(x) for x in side.tokens]) for side in (left, right)]
-        vocabulary = max(map(len, sizes))
+            held_here["sides"] = BothSides(BytePairs(held_here["models"][0]), Pieces(held_here["models"][1]))
+        sides = held_here["sides"]
+        vocabulary = max(map(len, sides.sizes))
         writer = RunWriter(TaskContext.get().partitionId(), vocabulary)
 
         def aligned(doc_ids: list, texts: list[str]) -> Iterator[pa.RecordBatch]:
-            a, b = left.encode(texts), right.encode(texts)
-            joined = lambda side, ids: b"".join([side.tokens[i] for i in ids])
-            same = [joined(left, x) == joined(right, y) == b" " + t.encode() for x, y, t in zip(a, b, texts)]
-            kept = lambda values: [x for x, good in zip(values, same) if good]
-            for doc_id, good in zip(doc_ids, same):
-                if not good:
+            coded = dict(enumerate(sides.encode(texts)))
+            for i, doc_id in enumerate(doc_ids):
+                if coded[i] is None:
                     writer.add(doc_id)
-            if not any(same):
+                    del coded[i]
+            if not coded:
                 return
-            found = align(kept(a), kept(b), *sizes)
+            found = align(*zip(*coded.values()), *sides.sizes)
             links, start = found.linked_b * vocabulary + found.linked_a, 0
             counts = np.diff(np.stack([found.ends_a, found.ends_b, found.group_ends, found.link_ends]), prepend=0).T.tolist()
-            for doc_id, numbers, end, groups in zip(kept(doc_ids), counts, found.link_ends, group_texts(found, vocabulary)):
+            for doc_id, numbers, end, groups in zip([doc_ids[i] for i in coded], counts, found.link_ends, group_texts(found, vocabulary)):
                 writer.add(doc_id, numbers, groups if whole_groups else hashlib.sha256(groups.encode()).hexdigest(), links[start:end])
                 start = end
                 if writer.held >= RUN_LINKS:

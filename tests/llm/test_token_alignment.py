@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -35,7 +36,7 @@ def plain(texts, models):
     left, right = token_alignment.BytePairs(models[0]), token_alignment.Pieces(models[1])
     found, total = [], Counter()
     for text in texts:
-        a, b = (spans(side.tokens, side.encode([text])[0]) if text else [] for side in (left, right))
+        a, b = (spans(side.tokens, side.encode([f" {text}"])[0]) if text else [] for side in (left, right))
         if text and not all(b"".join(side.tokens[i] for i, *_ in x) == f" {text}".encode() for side, x in ((left, a), (right, b))):
             a = b = []
         links, first = [], 0
@@ -87,3 +88,16 @@ def test_registered_columns(spark, models, tmp_path):
         assert found[i]["groups_sha256"] == (hashlib.sha256(x[-1].encode()).hexdigest() if x[-1] else "")
         assert found[i]["count_sum"] == x[5]
     assert token_alignment.document_alignment(spark, f"{tmp_path}/none").collect() == []
+
+
+def test_chunks_are_coded_as_in_whole_texts(models):
+    rng = random.Random(3)
+    left, right = token_alignment.BytePairs(models[0]), token_alignment.Pieces(models[1])
+    sides = token_alignment.BothSides(left, right, remembered=2000)
+    parts = ["the", "Th", ";", ")", "'s", "12", "é", "\r", "\n", " ", " ", "  ", "\t", "\xa0", "\x1c", "/*", "字", "\u200a", "}"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 30))) for _ in range(20_000)]
+    for start in range(0, len(texts), 1000):
+        some = texts[start:start + 1000]
+        for text, coded in zip(some, sides.encode(some)):
+            whole = [side.encode([f" {text}"])[0] for side in (left, right)]
+            assert [x.tolist() for x in coded] == whole, text
