@@ -15,7 +15,7 @@ from cardstar.operators.scd2 import active_keys, dimension_as_of, scd2_initial
 from cardstar.plans.history import Warehouse, per_run_state, record_order
 from cardstar.plans.runs import landed_files, run_calendar
 from cardstar.session import fresh_folder
-from cardstar.sources.tables import create_if_absent
+from cardstar.sources.catalog import NamedTable, create_if_absent
 from cardstar.jobs.parsing import sql_flatten
 from cardstar.jobs.silver import (
     SILVER_CARDS_SCD1_SQL, SILVER_CUSTOMERS_SCD1_SQL, SILVER_TRANSACTIONS_VALIDATED_SQL, run_stamp_sql)
@@ -27,26 +27,26 @@ FACT_COLUMNS = ("transaction_id", "transaction_date", "amount", "customer_id", "
 
 def gold_dim_customers_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """The fully versioned customer dimension after every daily run."""
-    return Warehouse(spark, folder).dim_customers
+    return Warehouse(spark, folder).published("dim_customers")
 
 
 def gold_dim_cards_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """The fully versioned card dimension after every daily run."""
-    return Warehouse(spark, folder).dim_cards
+    return Warehouse(spark, folder).published("dim_cards")
 
 
 def gold_dim_merchants_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """The fully versioned merchant dimension after every daily run."""
-    return Warehouse(spark, folder).dim_merchants
+    return Warehouse(spark, folder).published("dim_merchants")
 
 
 def gold_dimensions_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Per dimension and run: versions opened for new keys, opened for changed keys,
-    closed, and active versions after the run."""
+    """Write the three dimensions; per dimension and run: versions opened for new keys, opened for
+    changed keys, closed, and active versions after the run."""
     wh = Warehouse(spark, folder)
     frames = []
     for spec in DIMENSIONS:
-        dim = wh.dimension(spec.name)
+        dim = wh.published(spec.name)
         source_runs = {"dim_merchants": wh.merchants_per_run, "dim_cards": wh.cards,
                        "dim_customers": wh.users}[spec.name]
         run_col = "modifiedDate" if spec.name == "dim_merchants" else "run_as_of"
@@ -74,13 +74,12 @@ def gold_dimensions_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_initial_load(spark: SparkSession, folder: str, schedule: Schedule = Schedule(),
-                      target: str | None = None) -> DataFrame:
+                      table: NamedTable | None = None) -> DataFrame:
     """First load of the customer dimension from the current-state table after the
     first daily run: every customer becomes an open version.
 
-    The dimension is created at ``target`` (a new folder under the shared root when
-    omitted) only if nothing is stored there; a second attempt writes nothing. The
-    stored dimension is returned.
+    The dimension is created only if there is no such ``table`` (by default a new one); a second
+    attempt writes nothing. The stored dimension is returned.
     """
     wh = Warehouse(spark, folder, schedule)
     first = F.to_timestamp(F.lit(schedule.first_run))
@@ -88,10 +87,11 @@ def scd2_initial_load(spark: SparkSession, folder: str, schedule: Schedule = Sch
     latest = latest_per_key(rows, ["customer_id"], ["run_as_of", *record_order(USERS)])
     source = latest.select(*USERS.columns, F.col("run_as_of").alias("modifiedDate"))
     initial = scd2_initial(source, ["customer_id"], schedule.first_run)
-    target = target or fresh_folder(spark, "dim-customers-initial")
-    create_if_absent(initial, target)
-    create_if_absent(initial, target)  # the target exists now: nothing is written
-    return spark.read.parquet(target)
+    root = fresh_folder(spark, "initial")
+    table = table or NamedTable(spark, f"initial_{root[-12:]}.dim_customers", root)
+    create_if_absent(table, initial)
+    create_if_absent(table, initial)  # the table exists now: nothing is written
+    return table.rows()
 
 
 def dimension_change_detect(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +189,7 @@ def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
 def gold_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after every daily run: each id's first load, linked to the
     customer, card and merchant versions active when its keys were filled."""
-    return Warehouse(spark, folder).fact_transactions.select(*FACT_COLUMNS)
+    return Warehouse(spark, folder).published("fact_transactions").select(*FACT_COLUMNS)
 
 
 def fact_insert_new(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,7 @@ def fact_insert_new(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("ignored_changed", F.lit(0)).alias("ignored_changed")))
 
 
-def _fill_runs(spark: SparkSession, folder: str) -> DataFrame:
+def fill_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows with, per link, the run that filled the key (null if never), taken
     from the linking join itself."""
     wh = Warehouse(spark, folder)
@@ -229,7 +229,7 @@ def _fill_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_fill_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and link: keys filled in the run and keys still null after it."""
-    fills = _fill_runs(spark, folder)
+    fills = fill_runs(spark, folder)
     names = [l.sk_col for l in FACT_LINKS]
     stacked = fills.select("modifiedDate", F.expr(
         f"stack({len(names)}, " + ", ".join(f"'{n}', `fill__{n}`" for n in names) + ") as (link, fill_run)"))
@@ -250,7 +250,7 @@ def fact_fill_keys(spark: SparkSession, folder: str) -> DataFrame:
 def late_linked_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Per link and fill run: facts loaded with the key null and linked by a later run,
     and the longest wait in whole days."""
-    fills = _fill_runs(spark, folder)
+    fills = fill_runs(spark, folder)
     names = [l.sk_col for l in FACT_LINKS]
     stacked = fills.select("modifiedDate", F.expr(
         f"stack({len(names)}, " + ", ".join(f"'{n}', `fill__{n}`" for n in names) + ") as (link, fill_run)"))

@@ -57,7 +57,7 @@ def merchant_spend_by_state(spark: SparkSession, folder: str) -> DataFrame:
 def top_merchants_by_spend(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` merchants with the highest total spend (a top-k report)."""
     wh = Warehouse(spark, folder)
-    totals = wh.fact_transactions.groupBy("merchant_id").agg(
+    totals = wh.facts.groupBy("merchant_id").agg(
         _spend().alias("spend"), F.count(F.lit(1)).alias("transactions"))
     top = totals.orderBy(F.desc("spend"), F.asc("merchant_id")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
@@ -98,7 +98,7 @@ def dark_web_card_exposure(spark: SparkSession, folder: str) -> DataFrame:
              .where((F.col("_breaks") == F.col("_b")) & F.col("_flag"))
              .groupBy("card_id").agg(F.min("start_date").alias("flagged_since")))
     cards = flagged.join(since, "card_id").select("card_id", "client_id", "flagged_since")
-    fact = wh.fact_transactions.select("card_id", "modifiedDate", "amount")
+    fact = wh.facts.select("card_id", "modifiedDate", "amount")
     joined = cards.join(fact, (cards["card_id"] == fact["card_id"])
                         & (fact["modifiedDate"] >= cards["flagged_since"]), "left")
     return joined.groupBy(cards["card_id"], "client_id", "flagged_since").agg(
@@ -134,7 +134,7 @@ def customer_debt_and_spend(spark: SparkSession, folder: str,
                             end: dt.datetime = dt.datetime(2024, 4, 29)) -> DataFrame:
     """Each current customer's debt-to-income ratio next to spend in a date window."""
     wh = Warehouse(spark, folder)
-    recent = (wh.fact_transactions
+    recent = (wh.facts
               .where((F.col("transaction_date") >= F.to_timestamp(F.lit(start.isoformat(" "))))
                      & (F.col("transaction_date") < F.to_timestamp(F.lit(end.isoformat(" ")))))
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("transactions_90d"),
@@ -149,7 +149,7 @@ def customer_debt_and_spend(spark: SparkSession, folder: str,
 
 def refunds_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     """Refund counts, totals and share of transactions per merchant with refunds."""
-    fact = Warehouse(spark, folder).fact_transactions
+    fact = Warehouse(spark, folder).facts
     agg = fact.groupBy("merchant_id").agg(
         F.count_if(F.col("amount") < 0).alias("refunds"),
         F.sum(F.when(F.col("amount") < 0, F.col("amount"))).alias("refund_total"),
@@ -228,7 +228,7 @@ def late_transactions(spark: SparkSession, folder: str, schedule: Schedule = Sch
 
 def customer_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime spend, first and last purchase, active months and cards per customer."""
-    fact = Warehouse(spark, folder).fact_transactions
+    fact = Warehouse(spark, folder).facts
     return fact.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"), _spend().alias("spend"),
         F.min("transaction_date").alias("first_purchase"), F.max("transaction_date").alias("last_purchase"),
@@ -238,7 +238,7 @@ def customer_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_active_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct cards, customers and merchants per month."""
-    fact = Warehouse(spark, folder).fact_transactions.where(F.col("transaction_date").isNotNull())
+    fact = Warehouse(spark, folder).facts.where(F.col("transaction_date").isNotNull())
     return fact.groupBy(_month("transaction_date").alias("month")).agg(
         F.count_distinct("card_id").alias("cards"), F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("merchant_id").alias("merchants"), F.count(F.lit(1)).alias("transactions"))
@@ -248,7 +248,7 @@ def amount_outliers_per_card(spark: SparkSession, folder: str, min_rows: int = 1
                              z_limit: float = 4.0) -> DataFrame:
     """Transactions more than ``z_limit`` population standard deviations above their
     card's mean, for cards with at least ``min_rows`` amounts."""
-    fact = Warehouse(spark, folder).fact_transactions.where(F.col("amount").isNotNull())
+    fact = Warehouse(spark, folder).facts.where(F.col("amount").isNotNull())
     stats = fact.groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"), F.avg("amount").alias("card_mean"),
                                         F.stddev_pop("amount").alias("card_std"))
     stats = stats.where((F.col("_n") >= min_rows) & (F.col("card_std") > 0))

@@ -16,22 +16,22 @@ from cardstar.specs import CARDS, SILVER_RULES_BY_TABLE, TRANSACTIONS, TRANSACTI
 
 def silver_transactions_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed transactions whose four ids are present, as appended run by run."""
-    return Warehouse(spark, folder).transactions_data
+    return Warehouse(spark, folder).published("transactions_data")
 
 
 def silver_merchants_scd1(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state merchants lifted from transactions: latest attributes per merchant."""
-    return Warehouse(spark, folder).merchants_data
+    return Warehouse(spark, folder).published("merchants_data")
 
 
 def silver_cards_scd1(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state cards: latest version of every card, dates parsed."""
-    return Warehouse(spark, folder).cards_data
+    return Warehouse(spark, folder).published("cards_data")
 
 
 def silver_customers_scd1(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state customers: latest version of every customer."""
-    return Warehouse(spark, folder).customers_data
+    return Warehouse(spark, folder).published("customers_data")
 
 
 def merchant_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +89,12 @@ def _keyed_run_counts(rows: DataFrame, key: str, table: str) -> DataFrame:
 
 
 def silver_load_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Per silver table and run: rows read, dropped by rules, new and replaced keys."""
+    """Write the four silver tables from one staging copy of the transactions; per table and run: rows read,
+    dropped by rules, new and replaced keys."""
     wh = Warehouse(spark, folder)
+    wh.stage()
+    for table in ("transactions_data", "merchants_data", "cards_data", "customers_data"):
+        wh.published(table)
     txn = conform_transactions(wh.transactions)
     rules = SILVER_RULES_BY_TABLE["transactions_data"]
     facts = (txn.groupBy(F.col("modifiedDate").alias("run_as_of"))

@@ -173,6 +173,12 @@ def dimension_as_of(dim: DataFrame, ts) -> DataFrame:
     return dim.where((F.col("start_date") <= at) & (at < F.col("end_date")))
 
 
+def versions_at(dim: DataFrame, instants: Sequence[str]) -> DataFrame:
+    """The versions valid at each of several instants, as ``at``; the dimension is read once."""
+    covered = F.filter(F.array(*map(_ts, instants)), lambda at: (F.col("start_date") <= at) & (at < F.col("end_date")))
+    return dim.withColumn("at", F.explode(covered))
+
+
 def active_keys(dim: DataFrame, keys: Sequence[str], sk_name: str) -> DataFrame:
     """Current versions only, as business key and renamed surrogate key."""
     return dim.where(F.col("is_active")).select(*keys, F.col("surrogate_key").alias(sk_name))

@@ -23,7 +23,8 @@ from cardstar.operators.flatten import flatten
 from cardstar.operators.quality import drop_invalid
 from cardstar.operators.scd1 import latest_per_key
 from cardstar.operators.scd2 import scd2_history
-from cardstar.session import use_utc
+from cardstar.session import fresh_folder, use_utc
+from cardstar.sources.catalog import CURRENT, PART, NamedTable
 from cardstar.specs import (
     CARDS, DIMENSIONS_BY_NAME, FACT_LINKS, MERCHANT_COLUMNS, SILVER_RULES_BY_TABLE, TRANSACTIONS,
     USERS, FeedSpec, Schedule)
@@ -74,10 +75,22 @@ class Warehouse:
     records with ``file_name`` and ``file_modified_at``. All tables are lazy frames.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schedule: Schedule = Schedule()):
+    def __init__(self, spark: SparkSession, folder: str, schedule: Schedule = Schedule(), schema: str = "rebuilt"):
         self.spark = use_utc(spark)
         self.folder = folder
         self.schedule = schedule
+        self.schema = schema
+
+    def published(self, name: str) -> DataFrame:
+        """Write a table under its name in ``schema``, in place of what that name showed, and return it as stored."""
+        rows = getattr(self, name)
+        table = NamedTable(self.spark, f"{self.schema}.{name}", fresh_folder(self.spark, "rebuilt"))
+        table.load(rows.withColumn(PART, F.lit(CURRENT)), "all")
+        return table.rows().select(*rows.columns)
+
+    def stage(self) -> None:
+        """Keep a copy of the flattened transactions, so that tables made from them don't parse the feed again."""
+        self.transactions = self.published("transactions")
 
     def feed(self, spec: FeedSpec) -> DataFrame:
         return read_table(self.spark, self.folder, spec.feed_table, schema=spec.feed_schema())
@@ -147,9 +160,14 @@ class Warehouse:
     def dimension(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The fact's rows without surrogate keys, for reports that need no dimension version."""
+        return first_loads(self.transactions_data)
+
     @cached_property
     def fact_transactions(self) -> DataFrame:
-        fact = first_loads(self.transactions_data)
+        fact = self.facts
         for link in FACT_LINKS:
             fact = link_history(fact, self.dimension(link.dimension), link)
         return fact
@@ -170,7 +188,7 @@ class Warehouse:
             "merchant_sk": {"start_date": "merchant_version_start", "merchant_city": "merchant_city",
                             "merchant_state": "merchant_state", "mcc": "mcc"},
         }
-        fact = first_loads(self.transactions_data).drop("use_chip")
+        fact = self.facts.drop("use_chip")
         for link in FACT_LINKS:
             fact = link_history(fact, self.dimension(link.dimension), link, carry=carry[link.sk_col])
         return fact.select(*STAR_COLUMNS)

@@ -54,11 +54,3 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared root for one job run."""
     return f"{shared_root(spark)}/cardstar/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the re-read frame."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint(eager=True)

@@ -24,29 +24,29 @@ class NamedTable:
 
     def __init__(self, spark: SparkSession, name: str, root: str, block: str | None = None):
         self.spark, self.name, self.block = spark, name, block
+        self._current: str | None = None
         self.folder = f"{root.rstrip('/')}/{name.split('.')[-1]}"
         self.current = f"PARTITION ({PART}='{CURRENT}'" + (f", {block}=-1)" if block else ")")
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def parts(self) -> dict[str, str]:
-        """The partitions that exist, each with the load that wrote it."""
-        if not self.exists():
-            return {}
-        shown = self.spark.sql(f"SHOW PARTITIONS {self.name}").select(
-            F.regexp_extract("partition", f"{PART}=([^/]+)", 1)).distinct().collect()
-        return {part: self._writer() if part == CURRENT else part for part, in shown}
+    def _listed(self, part: str) -> list[str]:
+        """The partitions of one part."""
+        return [x for x, in self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION ({PART}='{part}')").collect()]
 
-    def _writer(self) -> str:
-        shown = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {self.current}")
-        location = shown.where("col_name = 'Location'").first()["data_type"]
-        return location.split("/run=")[1].split("/")[0]
+    def current_run(self) -> str | None:
+        """The load that wrote the current rows; None if there are none."""
+        if self._current is None and self.exists() and self._listed(CURRENT):
+            shown = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {self.current}").collect()
+            location = next(r["data_type"] for r in shown if r["col_name"] == "Location")
+            self._current = location.split("/run=")[1].split("/")[0]
+        return self._current
 
     def holds(self, run: str) -> bool:
-        """Whether this load is the last one that finished."""
-        parts = self.parts()
-        return (parts.get(CURRENT) or max(parts, default=None)) == run
+        """Whether this load, the newest so far, has finished."""
+        current = self.current_run()
+        return current == run if current else self.exists() and bool(self._listed(run))
 
     def read(self) -> DataFrame | None:
         """All rows with their partition columns; None if there is no such table."""
@@ -76,10 +76,11 @@ class NamedTable:
                 added.append(f"PARTITION ({PART}='{values[PART]}'{block}) LOCATION '{place}'")
         if added:
             self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
-        if CURRENT in self.parts():  # without current rows its partition goes; the files stay
+        if self.current_run():  # without current rows its partition goes; the files stay
             self._alter(f"{self.current} SET LOCATION '{moved}'" if moved else f"DROP {self.current}")
         elif moved:
             self._alter(f"ADD {self.current} LOCATION '{moved}'")
+        self._current = run if moved else None
         self.spark.catalog.refreshTable(self.name)
 
     def _alter(self, change: str) -> None:
@@ -98,3 +99,14 @@ class NamedTable:
         keys = f"{PART}, {self.block}" if self.block else PART
         self.spark.sql(f"CREATE TABLE {self.name} ({listed(schema)}, {PART} STRING{block}) USING parquet "
                        f"PARTITIONED BY ({keys}) LOCATION '{self.folder}'")
+
+
+def create_if_absent(table: NamedTable, rows: DataFrame) -> bool:
+    """Make ``rows`` the first load of a table unless it exists; whether it was made.
+
+    What an unfinished first write left in the table's folder is no table, so it doesn't stop the next one.
+    """
+    if table.exists():
+        return False
+    table.load(rows.withColumn(PART, F.lit(CURRENT)), "first")
+    return True

@@ -1,35 +1,12 @@
-"""Versioned Parquet tables without a table format.
-
-A current-state table is written in full to a new folder per load,
-``<table>/run=<tag>``; an append-only table gets one folder per load. A load is
-committed when the run log records it; readers take the newest committed version,
-so a load that failed half-way is never seen and a rerun overwrites its own folder.
-"""
+"""Appends that check the schema, and tables kept by streaming sinks."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def run_tag(as_of: dt.datetime) -> str:
-    return as_of.strftime("%Y%m%dT%H%M%S")
-
-
-def version_path(root: str, table: str, as_of: dt.datetime) -> str:
-    return f"{root.rstrip('/')}/{table}/run={run_tag(as_of)}"
-
-
-def write_version(df: DataFrame, root: str, table: str, as_of: dt.datetime) -> str:
-    """Write one load of a table to its own folder (overwriting an earlier attempt)."""
-    path = version_path(root, table, as_of)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def schema_differences(target: StructType, incoming: StructType) -> list[str]:
     """Columns missing, extra or of another type; column order alone is no difference."""
     want = {f.name: f.dataType for f in target.fields}
@@ -57,62 +34,44 @@ def append_checked(df: DataFrame, path: str, target_schema: StructType) -> None:
     df.select(*[f.name for f in target_schema.fields]).write.mode("append").parquet(path)
 
 
-def append_evolving(df: DataFrame, path: str) -> None:
-    """Append rows that may carry new columns; read the table with ``mergeSchema`` so
-    older rows read the new columns as null."""
-    df.write.mode("append").parquet(path)
-
-
-def read_evolving(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("mergeSchema", True).parquet(path)
-
+class KeyedTable:
+    """A named table with one row per key, kept by a streaming ``foreachBatch`` sink.
 
-def create_if_absent(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as the first load of a table when nothing is stored at ``path``.
-
-    Returns True when it wrote. Uses the error-if-exists save mode, so two writers
-    cannot both create the table.
-    """
-    try:
-        df.write.mode("errorifexists").parquet(path)
-        return True
-    except Exception as exc:  # the target already exists
-        if "PATH_ALREADY_EXISTS" in str(exc) or "already exists" in str(exc):
-            return False
-        raise
-
-
-def count_rows(df: DataFrame) -> int:
-    return int(df.agg(F.count(F.lit(1))).first()[0])
-
-
-class BatchVersions:
-    """A current-state table kept by a streaming ``foreachBatch`` sink.
-
-    Micro-batch ``n`` writes the whole new state to ``<root>/batch=<n>`` and then
-    records ``n`` under ``<root>/_commits``. The state before batch ``n`` is the newest
-    committed version below ``n``, so replaying a batch after a restart rewrites the
-    same version from the same input and changes nothing.
+    Rows lie in buckets of their key. A micro-batch writes only the buckets that it touches, to a folder
+    of its own, and then points their partitions there. A replayed batch replaces the same keys by the
+    same rows, so it changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def committed(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").select("batch_id").distinct().collect()
-        except Exception as exc:  # nothing committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return []
-            raise
-        return sorted(int(r[0]) for r in rows)
-
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        ids = [b for b in self.committed() if before is None or b < before]
-        return self.spark.read.parquet(f"{self.root}/batch={ids[-1]}") if ids else None
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
-        (self.spark.createDataFrame([(batch_id,)], "batch_id long")
-         .write.mode("overwrite").parquet(f"{self.root}/_commits/batch={batch_id}"))
+    def __init__(self, spark: SparkSession, name: str, root: str, key: str, buckets: int = 16):
+        self.spark, self.name, self.root, self.key, self.buckets = spark, name, root.rstrip("/"), key, buckets
+
+    def rows(self) -> DataFrame | None:
+        """All rows; None before the first batch."""
+        return self.spark.table(self.name).drop("bucket") if self.spark.catalog.tableExists(self.name) else None
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Put rows, one per key, in place of those of the same keys."""
+        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
+        # Stored first: reading a micro-batch again would repeat the stream's work.
+        changes = changes.withColumn("bucket", bucket)
+        changes.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        new = self.spark.read.schema(changes.schema).parquet(f"{self.root}/changes/batch={batch_id}")
+        touched = [b for b, in new.select("bucket").distinct().collect()]  # at most ``buckets``
+        if not touched:
+            return
+        known = set()
+        if self.spark.catalog.tableExists(self.name):
+            known = {int(x.split("=")[1]) for x, in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+            old = self.spark.table(self.name).where(F.col("bucket").isin(touched))
+            new = new.unionByName(old.join(new.select(self.key), self.key, "left_anti"))
+        folder = f"{self.root}/batch={batch_id}"
+        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        if not known:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in changes.schema)  # with the bucket
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name.split('.')[0]}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+                           f"PARTITIONED BY (bucket) LOCATION '{self.root}'")
+        for b in touched:
+            place = f"PARTITION (bucket={b}) {'SET LOCATION' if b in known else 'LOCATION'} '{folder}/bucket={b}'"
+            self.spark.sql(f"ALTER TABLE {self.name} {place if b in known else 'ADD ' + place}")
+        self.spark.catalog.refreshTable(self.name)

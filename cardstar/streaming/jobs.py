@@ -14,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cardstar.operators.conform import conform_transactions
 from cardstar.operators.flatten import flatten
 from cardstar.operators.quality import drop_invalid, passes_all
-from cardstar.operators.scd1 import scd1_upsert
 from cardstar.plans.history import record_order
 from cardstar.sources.landing import incremental_ingest, stream_append
-from cardstar.sources.tables import BatchVersions
+from cardstar.sources.tables import KeyedTable
 from cardstar.specs import SILVER_RULES_BY_TABLE, TRANSACTIONS, USERS, FeedSpec
 
 
@@ -44,61 +43,41 @@ def stream_validate(spark: SparkSession, landing: str, target: str, checkpoint:
     return stream_append(drop_invalid(observed, rules), target, checkpoint, _trigger(trigger))
 
 
-def stream_scd1(spark: SparkSession, landing: str, target: str, checkpoint: str, spec: FeedSpec = USERS,
+def _upserts(rows: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Write what each micro-batch changes of a keyed aggregation."""
+    return (rows.writeStream.outputMode("update").foreachBatch(table.upsert).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
+
+
+def stream_scd1(spark: SparkSession, landing: str, table: KeyedTable, checkpoint: str, spec: FeedSpec = USERS,
                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a current-state table up to date from a record stream, batch by batch.
 
-    Each micro-batch is merged into the state before it: the newest micro-batch
-    wins, and within a batch the latest landed file, then the file name, then the
-    remaining columns (nulls lowest). A null in the winner replaces a value.
+    Of a key's rows the latest landed one counts, then the file name, then the remaining columns
+    (nulls lowest), whichever micro-batch brings it. The state store keeps that row with its
+    order for each key. A null in the winner replaces a value; ``modifiedDate`` is the
+    time of the winner's micro-batch.
     """
-    versions = BatchVersions(spark, target)
     rows = (flatten(incremental_ingest(spark, landing, spec, max_files_per_trigger=max_files_per_trigger), spec)
             .where(F.col(spec.key).isNotNull())
             .withColumn("modifiedDate", F.current_timestamp()))
-    columns = [*spec.columns, "modifiedDate"]
+    others = [c for c in spec.columns if c != spec.key]
+    latest = rows.groupBy(spec.key).agg(
+        F.max_by(F.struct(*others, "modifiedDate"), F.struct(*record_order(spec))).alias("latest"))
+    return _upserts(latest.select(spec.key, "latest.*"), table, checkpoint, trigger)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = versions.latest(before=batch_id)
-        merged = scd1_upsert(current, batch.select(*columns, "file_modified_at", "file_name"), [spec.key],
-                             "modifiedDate", record_order(spec))
-        versions.write(merged.select(*columns), batch_id)
 
-    return (rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())
-
-
-def stream_running_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
+def stream_running_totals(spark: SparkSession, landing: str, table: KeyedTable, checkpoint: str,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running transaction count, spend and latest transaction date per merchant.
+    """Running transaction count, spend (0 when all amounts are null) and latest transaction date per merchant.
 
     A stateful streaming aggregation keeps the totals in the state store (restored
     from the checkpoint on restart); each micro-batch emits the merchants it changed
-    and they replace their earlier rows in the result table.
+    and they replace their earlier rows in the table.
     """
-    versions = BatchVersions(spark, target)
     rows = (flatten(incremental_ingest(spark, landing, TRANSACTIONS, max_files_per_trigger=max_files_per_trigger),
                     TRANSACTIONS).where(F.col("merchant_id").isNotNull()))
     totals = rows.groupBy("merchant_id").agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("spend"),
+        F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("spend"),
         F.max("transaction_date").alias("last_transaction_date"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = versions.latest(before=batch_id)
-        stamped = batch.withColumn("_batch", F.lit(batch_id))
-        if current is not None:
-            stamped = current.withColumn("_batch", F.lit(-1)).unionByName(stamped)
-        merged = scd1_upsert(None, stamped, ["merchant_id"], "_batch").drop("_batch")
-        versions.write(merged, batch_id)
-
-    return (totals.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
-
-
-def running_totals_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The result table of :func:`stream_running_totals` (spend 0 when all amounts are null)."""
-    latest = BatchVersions(spark, target).latest()
-    if latest is None:
-        return None
-    return latest.select("merchant_id", "transactions", F.coalesce("spend", F.lit(0.0)).alias("spend"),
-                         "last_transaction_date")
+    return _upserts(totals, table, checkpoint, trigger)

@@ -9,13 +9,15 @@ transaction id.
 import datetime as dt
 import json
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardstar.plans.daily import DailyLoad
 from cardstar.plans.history import Warehouse
-from cardstar.specs import FEEDS
+from cardstar.sources.catalog import NamedTable, create_if_absent
+from cardstar.specs import CARDS, FEEDS, TRANSACTIONS, USERS
 
 
 def user(i, score, gender="F"):
@@ -155,3 +157,55 @@ def test_daily_runs_failures_and_backlog_give_the_same_tables(spark, tmp_path, m
     fact = load.table("fact_transactions")
     assert fact.where(F.col("transaction_id") == 105).count() == 2
     assert fact.where(F.col("transaction_id") == 100).select("amount").first()[0] == 10.0
+
+
+def test_a_source_joins_later(spark, tmp_path):
+    base, feeds = str(tmp_path), {spec.source: [] for spec in FEEDS}
+    for run in RUNS[:2]:
+        _land_until(base, run, feeds)
+    load = DailyLoad(spark, f"{base}/landing", f"{base}/daily", silver="joined_silver", gold="joined_gold", feeds=(USERS, TRANSACTIONS))
+    load.run(RUNS[1])
+    assert load.table("dim_cards") is None
+    others = ("customers_data", "merchants_data", "dim_customers", "dim_merchants", "transactions_data", "fact_transactions")
+    before = {name: _sorted(load.table(name), load.table(name).columns) for name in others}
+    assert load.table("fact_transactions").where("card_sk IS NOT NULL").count() == 0
+    joined = RUNS[1] + dt.timedelta(hours=3)
+    load.add_source(CARDS, joined)
+    assert before == {name: _sorted(load.table(name), load.table(name).columns) for name in others}
+    assert _sorted(load.table("dim_cards"), ["card_id", "start_date"]) == [(i, joined) for i in (10, 11, 12, 13)]
+    for run in RUNS[2:]:
+        _land_until(base, run, feeds)
+    load.run(RUNS[-1])
+    versions = {r.surrogate_key: (r.card_id, r.start_date) for r in load.table("dim_cards").collect()}
+    linked = load.table("fact_transactions").select("transaction_id", "card_id", "card_sk").collect()
+    assert {r.transaction_id: versions[r.card_sk] for r in linked} == {
+        r.transaction_id: (r.card_id, joined) for r in linked if r.transaction_id != 106} | {106: (13, joined)}
+    with pytest.raises(ValueError):
+        load.add_source(CARDS, RUNS[0])
+
+
+def test_a_stored_dimension_gains_a_column(spark, tmp_path):
+    base, feeds = str(tmp_path), {spec.source: [] for spec in FEEDS}
+    known = replace(CARDS, leaves=tuple(leaf for leaf in CARDS.leaves if leaf.name != "card_on_dark_web"))
+    warehouse = lambda spec: DailyLoad(spark, f"{base}/landing", f"{base}/daily", silver="wider_silver", gold="wider_gold", feeds=(spec,))
+    _land_until(base, RUNS[0], feeds)
+    warehouse(known).run(RUNS[0])
+    for run in RUNS[1:]:
+        _land_until(base, run, feeds)
+    load = warehouse(CARDS)
+    load.run(RUNS[-1])
+    columns = ["card_id", "start_date", "card_on_dark_web", "is_active"]
+    want = [(10, RUNS[0], None, False), (10, RUNS[1], False, True), (11, RUNS[0], None, True), (12, RUNS[0], None, False),
+            (12, RUNS[3], True, True), (13, RUNS[1], True, True)]
+    assert sorted(_sorted(load.table("dim_cards"), columns), key=lambda r: r[:2]) == want
+    load.run(RUNS[-1])
+    assert sorted(_sorted(load.table("dim_cards"), columns), key=lambda r: r[:2]) == want
+
+
+def test_leftovers_are_no_table(spark, tmp_path):
+    rows = spark.range(3)
+    table = NamedTable(spark, "leftover_test.numbers", str(tmp_path))
+    rows.write.parquet(f"{table.folder}/run=first/part=current")  # a first write that stopped before the table was made
+    assert table.rows() is None
+    assert create_if_absent(table, spark.range(5)) and not create_if_absent(table, spark.range(9))
+    assert table.rows().count() == 5

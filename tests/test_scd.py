@@ -124,6 +124,10 @@ def test_expire_and_new_versions_partition_apply(spark):
     assert sorted(r.id for r in new) == [1, 3]
     whole = scd2_apply(target, source, ["id"], T1, "seq")
     assert whole.count() == len(old) + len(new)
+    # The load is replayed on its own result: nothing is new, and no version is lost.
+    again = scd2_expire(whole, source, ["id"], T1, "seq")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, whole.select(*again.columns).collect()))
+    assert scd2_new_versions(whole, source, ["id"], T1, "seq").count() == 0
 
 
 def test_dedupe_within_batches_only(spark):
@@ -142,10 +146,11 @@ def test_appended_count_observes_the_write(spark, tmp_path):
 
 def test_initial_load_created_once(spark, data_dir, tmp_path):
     from cardstar.jobs.gold import scd2_initial_load
-    target = str(tmp_path / "dim")
-    first = scd2_initial_load(spark, f"{data_dir}/sf0.01", target=target)
+    from cardstar.sources.catalog import NamedTable
+    target = NamedTable(spark, "initial_test.dim_customers", str(tmp_path))
+    first = scd2_initial_load(spark, f"{data_dir}/sf0.01", table=target)
     n = first.count()
-    again = scd2_initial_load(spark, f"{data_dir}/sf0.01", target=target)
+    again = scd2_initial_load(spark, f"{data_dir}/sf0.01", table=target)
     assert again.count() == n and n > 0
     assert again.where("is_active").count() == n
     assert again.select("surrogate_key").distinct().count() == n
