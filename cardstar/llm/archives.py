@@ -8,10 +8,10 @@ records with equal payloads one keeps the payload; the others refer to it.
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 
@@ -27,44 +27,85 @@ ARC_FIELDS = {
     1: ["url", "ip", "date", "mime", "length"],
     2: ["url", "ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"],
 }
-ARC_RECORDS = "file string, position long, url string, ip string, date string, mime string, http binary, payload binary"
+ARC_RECORDS = ("file string, position long, url string, ip string, date string, mime string, http binary, payload binary, "
+               "problem string")
+# A header line starts with a URL and ends with a length.
+HEADER_LINE = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:[^\n]* [0-9]+\r?$", re.M)
+URL_FIRST = re.compile(rb"[A-Za-z][A-Za-z0-9+.-]*:[^\s]+[ \r\n]")
+BLANK = re.compile(rb"[\r\n]*")
+HTTP_END = re.compile(rb"\r?\n\r?\n")  # old servers and crawlers sent bare line feeds
 ROW_BYTES = 4 << 20
 FILE_ROWS = 8  # so a file holds about 32 MB, or one larger record
 
 
+def unpacked(content: bytes) -> bytes:
+    """The content of a file that may be gzipped, in one or more members; as much as there is of one that is cut off."""
+    if content[:2] != b"\x1f\x8b":
+        return content
+    out = []
+    while content[:2] == b"\x1f\x8b":
+        member = zlib.decompressobj(31)
+        try:
+            out.append(member.decompress(content))
+        except zlib.error:  # damaged from here on
+            break
+        content = member.unused_data
+    return b"".join(out)
+
+
+def parted_http(block: bytes) -> tuple[bytes, bytes]:
+    """HTTP headers with the empty line after them, and the payload. Other blocks are payload only."""
+    if not block.startswith(b"HTTP/"):
+        return b"", block
+    end = HTTP_END.search(block)
+    return (block[:end.end()], block[end.end():]) if end else (block, b"")
+
+
 def arc_records(content: bytes) -> Iterator[dict]:
-    """Records of one ARC file, gzipped or not. Lengths are in bytes; a file cut short gives its whole records."""
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at, version = 0, 1
+    """Records of one ARC file, gzipped or not. Lengths are in bytes.
+
+    Where a header line or its length is wrong, a record with a ``problem`` and no payload stands for what can't be
+    read, and the next header line goes on.
+    """
+    content = unpacked(content)
+    at, version = BLANK.match(content).end(), 1
     while at < len(content):
         end = content.find(b"\n", at)
-        if end < 0:
-            return
-        line = content[at:end].decode("utf-8", "replace").rstrip("\r")
-        if not line:
-            at = end + 1
-            continue
-        values = line.split(" ")
-        length = int(values[-1]) if values[-1].isdigit() else -1
-        block = content[end + 1:end + 1 + length]
-        if length < 0 or len(block) < length:
-            return
-        if line.startswith("filedesc://"):
-            version = int(block.split(b" ", 1)[0])
+        end = len(content) if end < 0 else end
+        # Old crawlers left spaces in URLs, so fields are counted from the end.
+        values = content[at:end].decode("utf-8", "replace").rstrip("\r").split(" ")
+        first = values[0].startswith("filedesc://")
+        fields = ARC_FIELDS[version]
+        length = int(values[-1]) if re.fullmatch("[0-9]{1,18}", values[-1]) else -1
+        after = BLANK.match(content, end + 1 + length).end() if length >= 0 else 0
+        problem = None
+        if length < 0 or not first and len(values) < len(fields):
+            problem = "no header line"
+        elif end + 1 + length > len(content):
+            problem = "cut off"
+        elif after < len(content) and not URL_FIRST.match(content, after):
+            problem = "wrong length"
+        block = content[end + 1:end + 1 + length] if not problem else b""
+        if first and not problem:
+            stated = block.split(b" ", 1)[0]
+            version = int(stated) if stated in (b"1", b"2") else version  # others are read like the version before
         else:
-            # Old crawlers left spaces in URLs, so fields are counted from the end.
-            fields = ARC_FIELDS[version]
-            head = len(values) - len(fields) + 1
-            record = dict(zip(fields, [" ".join(values[:head]), *values[head:]]))
-            http, gap, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+            head = max(len(values) - len(fields) + 1, 1)
+            record = dict.fromkeys(fields, "") | dict(zip(fields, [" ".join(values[:head]), *values[head:]]))
+            http, payload = parted_http(block)
             yield {"position": at, "url": record["url"], "ip": record["ip"], "date": record["date"],
-                   "mime": record["mime"], "http": http + gap, "payload": payload}
-        at = end + 1 + length
+                   "mime": record["mime"], "http": http, "payload": payload, "problem": problem}
+        if problem:
+            found = HEADER_LINE.search(content, end + 1)
+            after = found.start() if found else len(content)
+        at = after
 
 
 def read_arc(files: DataFrame) -> DataFrame:
-    """Records of ARC files. files: ``path`` and ``content``, as Spark's binaryFile source reads them."""
+    """Records of ARC files. files: ``path`` and ``content``, as Spark's binaryFile source reads them.
+
+    Damaged ones have a ``problem`` ("no header line", "cut off" or "wrong length") and no payload.
+    """
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [x.split()[0] for x in ARC_RECORDS.split(", ")]
         for frame in frames:
@@ -122,8 +163,9 @@ def write_warc(records: DataFrame, preferred: Column) -> str:
 
     Of records with equal payloads the one with the largest ``preferred``, an expression over
     the records, keeps the payload, and the others become revisits of it. Empty payloads are
-    equal too. Among equals the last file and position win.
+    equal too. Among equals the last file and position win. Records with a ``problem`` are left out.
     """
+    records = records.where("problem IS NULL")
     digest = F.sha1("payload").alias("digest")
     rank = F.struct(preferred.alias("rank"), "file", "position", "url", "date")
     # Stored first: Spark can then split the rows of a payload that occurs very often.
@@ -159,8 +201,7 @@ def write_warc(records: DataFrame, preferred: Column) -> str:
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each record of one WARC file, gzipped or not."""
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
+    content = unpacked(content)
     at = 0
     while (at := content.find(b"WARC/", at)) >= 0:
         end = content.index(b"\r\n\r\n", at)
@@ -173,22 +214,25 @@ def read_warc(files: DataFrame) -> DataFrame:
     """One row per record: url, record_type, payload_bytes, payload_digest (base32 SHA-1) and refers_to_url.
 
     The payload of a record that holds one is measured anew; a digest that differs from the
-    header's is an error.
+    header's is an error. How long a revisited payload is only archives of this module say; elsewhere it is null.
     """
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for content in frame["content"]:
                 rows = []
                 for head, block in warc_records(content):
-                    length, digest = int(head["X-Payload-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:")
+                    if "WARC-Target-URI" not in head:  # a description of the file itself
+                        continue
+                    length, digest = head.get("X-Payload-Length"), head.get("WARC-Payload-Digest", "").removeprefix("sha1:")
                     if head["WARC-Type"] != "revisit":
-                        payload = block.partition(b"\r\n\r\n")[2] if head["WARC-Type"] == "response" else block
-                        length = len(payload)
-                        if sha1(payload) != digest:
+                        payload = parted_http(block)[1] if head["WARC-Type"] == "response" else block
+                        length, stated, digest = len(payload), digest, sha1(payload)
+                        if stated and stated != digest:
                             raise ValueError(f"damaged record {head['WARC-Record-ID']}")
-                    rows.append((head["WARC-Target-URI"], head["WARC-Type"], length, digest,
+                    rows.append((head["WARC-Target-URI"], head["WARC-Type"], None if length is None else int(length), digest,
                                  head.get("WARC-Refers-To-Target-URI")))
-                yield pd.DataFrame(rows, columns=["url", "record_type", "payload_bytes", "payload_digest", "refers_to_url"])
+                found = pd.DataFrame(rows, columns=["url", "record_type", "payload_bytes", "payload_digest", "refers_to_url"])
+                yield found.astype({"payload_bytes": "Int64"})
 
     return files.select("content").mapInPandas(
         parse, "url string, record_type string, payload_bytes long, payload_digest string, refers_to_url string")

@@ -18,8 +18,6 @@ CONTAINMENT = 0.8
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
 UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF"
             r"\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]")
-# Rows of an items' table that are sent to every executor; a larger one is joined by shuffling.
-BROADCAST_ROWS = 500_000
 
 
 def normal_words(text: str | Column) -> Column:
@@ -50,11 +48,6 @@ def shingle_texts(words: Column, length: int = WORDS) -> Column:
                                         lambda i: F.array_join(F.slice(words, i, length), " ")))
 
 
-def small(df: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if it is small enough."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """item_id and hash: the smallest shingle hashes of each item.
 
@@ -75,21 +68,25 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 
     Texts are compared whole, as lower-case words without punctuation; in scripts without
     spaces each character is a word. Null and wordless texts
-    match nothing. An item or document of fewer words than a shingle is one shingle, so such an
-    item is found only where it is the whole document. Repeated rows count once.
+    match nothing. An item of fewer words than a shingle is one shingle of its own length, found
+    wherever these words follow each other. Repeated rows count once.
     """
-    sketches = small(stored(item_sketches(items, containment), "item-sketches"))
+    sketches = stored(item_sketches(items, containment), "item-sketches")
+    # Documents are also cut into shorter shingles where there are items of that length: four lengths at most.
+    size = F.size(spaced_words("text"))
+    lengths = [WORDS, *sorted(n for n, in items.where(size.between(1, WORDS - 1)).select(size).distinct().collect())]
+    every = lambda shingles: F.concat(*[shingles(F.col("words"), n) for n in lengths])
     words = docs.select("doc_id", spaced_words("text").alias("words"))
-    candidates = stored(words.select("doc_id", F.explode(shingle_hashes(F.col("words"))).alias("hash"))
+    candidates = stored(words.select("doc_id", F.explode(every(shingle_hashes)).alias("hash"))
                         .join(sketches, "hash").select("doc_id", "item_id").distinct(), "candidates")
 
-    item_shingles = small(stored(
+    item_shingles = stored(
         items.select("item_id", spaced_words("text").alias("words"))
         .select("item_id", shingle_texts(F.col("words")).alias("shingles")).distinct()
-        .select("item_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "item-shingles"))
+        .select("item_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "item-shingles")
     suspects = docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
     return (suspects.select("doc_id", spaced_words("text").alias("words"))
-            .select("doc_id", F.explode(shingle_texts(F.col("words"))).alias("shingle"))
+            .select("doc_id", F.explode(every(shingle_texts)).alias("shingle"))
             .join(item_shingles, "shingle")
             .groupBy("doc_id", "item_id", "n").agg(F.count_distinct("shingle").alias("held"))
             .where(F.col("held") >= containment * F.col("n"))

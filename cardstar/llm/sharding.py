@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cardstar.llm.tables import stored
+from cardstar.llm.tables import free_name, stored
 
 BUCKET_BYTES = 16 << 20
+TASK_BUCKETS = 4
 # With fewer buckets a small corpus would keep only a few tasks busy.
 LEAST_BUCKETS = 64
 
@@ -28,41 +29,39 @@ def text_bytes(text: str = "text") -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 20240301, key: str = "doc_id",
-                    text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 20240301, text: str = "text",
+                    bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` in random order, dealt into ``shards`` whose row counts differ by one at most.
 
     Adds ``shard`` and ``slot`` (the place in the shard, from 0 without gaps); input
-    columns of these names are replaced. ``key`` should hardly repeat, since its hash
-    chooses the bucket. The same rows and seed give the same order, however the rows are
+    columns of these names are replaced. A hash of the whole row chooses the bucket, so rows that
+    share a key are spread. The same rows and seed give the same order, however the rows are
     stored. Null keys and texts are rows like any other; an empty table stays empty.
     """
     docs = docs.drop("shard", "slot")
     rows, total = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(text_bytes(text)), F.lit(0))).first()
     buckets = max(LEAST_BUCKETS, math.ceil(total / bucket_bytes))
-    scattered = docs.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)))
-    # Where each bucket begins in the whole order takes its keys only, not its texts.
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stored(scattered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-                     .select(F.col("_bucket").alias("_of"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")),
-                     "bucket-offsets")
+    bucket, row, place, of, offset, at = (free_name(docs, x) for x in ("_bucket", "_row", "_place", "_of", "_offset", "_at"))
+    scattered = (docs.withColumn(row, F.xxhash64(F.lit(seed), *[F.col(f"`{x}`") for x in docs.columns]))
+                 .withColumn(bucket, F.pmod(row, F.lit(buckets))))
+    # Where each bucket begins in the whole order takes the rows' hashes only.
+    earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored(scattered.groupBy(bucket).agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.col(bucket).alias(of), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(offset)), "bucket-offsets")
 
     def fisher_yates(group: pa.Table) -> pa.Table:
         # A fixed order first: rows arrive in the order the network delivered them.
-        group = group.sort_by([(key, "ascending"), (text, "ascending")])
-        order = np.random.default_rng([seed, group["_bucket"][0].as_py()]).permutation(group.num_rows)
-        place = pa.array(np.arange(group.num_rows, dtype=np.int64))
-        return group.take(pa.array(order)).append_column("_place", place)
+        group = group.sort_by([(row, "ascending"), (text, "ascending")])
+        order = np.random.default_rng([seed, group[bucket][0].as_py()]).permutation(group.num_rows)
+        return group.take(pa.array(order)).append_column(place, pa.array(np.arange(group.num_rows, dtype=np.int64)))
 
-    schema = StructType([*scattered.schema.fields, StructField("_place", LongType())])
-    shuffled = scattered.groupBy("_bucket").applyInArrow(fisher_yates, schema)
-    if buckets <= 1_000_000:  # 16 bytes each
-        offsets = F.broadcast(offsets)
-    return (shuffled.join(offsets, F.col("_bucket") == F.col("_of"))
-            .withColumn("_at", F.col("_offset") + F.col("_place"))
-            .withColumn("shard", F.expr(f"_at * {shards} div {max(rows, 1)}").cast("int"))
-            .withColumn("slot", F.expr(f"_at - (shard * {rows}L + {shards - 1}) div {shards}"))
-            .drop("_bucket", "_place", "_of", "_offset", "_at"))
+    schema = StructType([*scattered.schema.fields, StructField(place, LongType())])
+    shuffled = scattered.repartition(math.ceil(buckets / TASK_BUCKETS), bucket).groupBy(bucket).applyInArrow(fisher_yates, schema)
+    return (shuffled.join(offsets, F.col(bucket) == F.col(of))
+            .withColumn(at, F.col(offset) + F.col(place))
+            .withColumn("shard", F.expr(f"`{at}` * {shards} div {max(rows, 1)}").cast("int"))
+            .withColumn("slot", F.expr(f"`{at}` - (shard * {rows}L + {shards - 1}) div {shards}"))
+            .drop(bucket, row, place, of, offset, at))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

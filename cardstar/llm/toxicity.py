@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstar.llm.tables import stored
+from cardstar.llm.tables import free_name, stored
 
 INSULTS = frozenset("""clown crap damn disgusting dumb fool freak garbage hate idiot idiotic imbecile jerk loser moron
 moronic pathetic scum shut stupid sucks trash ugly useless vermin worthless arschloch dumm dummkopf idiotisch trottel
@@ -94,7 +94,8 @@ class ToxicityModel:
     def scored(self, docs: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
         """``docs`` with a column ``name``, the probability that a text is toxic.
 
-        It depends on the text alone; null and empty texts are texts without words. A model
+        It depends on the text alone; null and empty texts are texts without words. A column called
+        ``name`` is replaced, all others stay. A model
         fitted to labels of one kind only, or none, gives every text the share of toxic ones.
         """
         if self.trees is None:
@@ -106,12 +107,13 @@ class ToxicityModel:
             return pd.Series([text_features(t, odds.value) for t in texts])
 
         # The trees leave a margin in their raw output, which the calibration reads.
-        trees = (self.trees.copy().setFeaturesCol("_features").setRawPredictionCol("_raw").setProbabilityCol("")
+        features, raw, margin, out = (free_name(docs, x) for x in ("_features", "_raw", "_margin", "_score"))
+        trees = (self.trees.copy().setFeaturesCol(features).setRawPredictionCol(raw).setProbabilityCol("")
                  .setPredictionCol(""))
-        margins = (trees.transform(docs.withColumn("_features", array_to_vector(dense(F.col(text)))))
-                   .withColumn("_margin", vector_to_array("_raw")[1]))
-        return (self.calibration.copy().setFeaturesCol("_margin").setPredictionCol(name).transform(margins)
-                .drop("_features", "_raw", "_margin"))
+        margins = (trees.transform(docs.withColumn(features, array_to_vector(dense(F.col(text)))))
+                   .withColumn(margin, vector_to_array(raw)[1]))
+        return (self.calibration.copy().setFeaturesCol(margin).setPredictionCol(out).transform(margins)
+                .withColumn(name, F.col(out)).drop(features, raw, margin, out))
 
 
 def fit(docs: DataFrame, labels: DataFrame, learnable: Column, sample_rows: int = 10_000, trees: int = 30) -> ToxicityModel:
@@ -169,7 +171,8 @@ def corpus_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that are more likely clean than toxic."""
-    return model.scored(docs, name="_toxicity").where(F.col("_toxicity") < 0.5).select(*docs.columns)
+    name = free_name(docs, "_toxicity")
+    return model.scored(docs, name=name).where(F.col(name) < 0.5).drop(name)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

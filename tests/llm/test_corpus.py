@@ -23,6 +23,15 @@ def test_shards_hold_every_row_once(documents):
     assert place(out) == place(again)
 
 
+def test_shards_keep_rows_that_share_a_key(spark):
+    rows = [(1, f"text {i}" if i % 3 else None, i, "x") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _bucket int, _PLACE string")
+    out = sharding.shuffled_shards(docs, shards=7)
+    assert sorted(map(tuple, out.select(*docs.columns).collect()), key=lambda r: r[2]) == rows
+    places = lambda df: {r["_bucket"]: (r["shard"], r["slot"]) for r in df.collect()}
+    assert places(out) == places(sharding.shuffled_shards(docs.repartition(5), shards=7))
+
+
 def test_shards_of_nothing(no_documents):
     assert sharding.shuffled_shards(no_documents).collect() == []
 
@@ -96,6 +105,27 @@ def test_mix_meets_targets(documents):
     assert sorted(map(tuple, out)) == sorted(map(tuple, mixing.mixed_copies(documents.repartition(5)).collect()))
 
 
+def test_mix_targets_follow_the_weights(documents):
+    words = Counter()
+    for r in documents.collect():
+        words[r["source"]] += len([w for w in re.split("[ \t-\r]+", r["text"] or "") if w])
+    order = sorted((s for s in words if s is not None)) + [s for s in words if s is None]
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(order)}
+    full, target = set(), {}
+    while True:  # what a source can't take goes to the others by weight
+        left = 1.5 * sum(words.values()) - sum(2 * words[s] for s in full)
+        open_weight = sum(weight[s] for s in words if s not in full)
+        target = {s: 2 * words[s] if s in full else left * weight[s] / open_weight for s in words}
+        over = {s for s in words if s not in full and target[s] > 2 * words[s]}
+        if not over:
+            break
+        full |= over
+    source = {r["doc_id"]: r["source"] for r in documents.collect()}
+    for r in mixing.mixed_copies(documents).collect():
+        assert r["target"] == pytest.approx(target[source[r["doc_id"]]])
+        assert r["source_size"] == words[source[r["doc_id"]]]
+
+
 def test_mix_of_nothing(no_documents):
     assert mixing.mixed(no_documents).collect() == []
 
@@ -117,9 +147,9 @@ def test_benchmark_items_inside_documents(spark):
         (6, "two words"), (7, "two words more"), (8, item), (8, item)], "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "Two words."), (1, item)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["containment"] for r in decontamination.contained_items(docs, items).collect()}
-    assert found == {(1, 1): 1.0, (2, 1): pytest.approx(10 / 11), (8, 1): 1.0, (6, 4): 1.0}
+    assert found == {(1, 1): 1.0, (2, 1): pytest.approx(10 / 11), (8, 1): 1.0, (6, 4): 1.0, (7, 4): 1.0}
     kept = decontamination.without_items(docs.withColumn("item_id", docs["doc_id"]), items)
-    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 7]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5]
     assert decontamination.contained_items(docs, items.limit(0)).collect() == []
 
 

@@ -72,6 +72,26 @@ def test_archives_convert_and_read_back(spark, tmp_path):
         "http://a/4": ("response", len(odd), digest(odd), None),
         "http://a/b c": ("response", 0, digest(b""), None), "http://a/5": ("revisit", 0, digest(b""), "http://a/b c"),
         "http://a/3": ("resource", 3, digest(b"raw"), None), "http://a/6": ("response", 5, digest(b"whole"), None)}
+    assert records.where("problem IS NOT NULL").select("url", "problem").collect() == [("http://a/7", "cut off")]
+
+
+def test_damaged_archives_keep_their_other_records():
+    http = b"HTTP/1.0 200 OK\nServer: x\n\n"  # bare line feeds
+    good = [(b"http://a/1", http + b"one\n\nmore"), (b"http://a/2", http + b"two"), (b"http://a/3", http + b"three")]
+    read = lambda content: [(r["url"], r["payload"], r["problem"]) for r in archives.arc_records(content)]
+    whole = [("http://a/1", b"one\n\nmore", None), ("http://a/2", b"two", None), ("http://a/3", b"three", None)]
+    file = arc_file(good)
+    assert read(file) == whole
+    second = file.index(b"http://a/2")
+    length = b"%d\n" % len(good[1][1])
+    for wrong in (b"9999\n", b"3\n", b"x\n"):
+        damaged = file[:second] + file[second:].replace(length, wrong, 1)
+        assert read(damaged)[0] == whole[0] and read(damaged)[-1] == whole[2]
+        assert [x[2] is None for x in read(damaged)] == [True, False, True]
+    assert read(file.replace(b"http://a/2 10.0.0.1 19990203040506 text/html", b"http://a/2"))[2] == whole[2]
+    assert read(file.replace(b"\n1 0 test", b"\n7 0 test")) == whole  # an unknown version
+    packed = b"".join(gzip.compress(x) for x in (file[:second], file[second:]))
+    assert read(packed) == whole and read(packed[:-20])[0] == whole[0]
 
 
 def test_warc_dates():
@@ -157,7 +177,9 @@ def test_toxicity_on_held_out_texts(spark):
     scored = model.scored(docs.where(toxicity.held_out())).collect()
     assert sum((r["score"] >= 0.5) == r["toxic"] for r in scored) >= 0.95 * len(scored)
     odd = spark.createDataFrame([(1, None, 9), (2, "", 9), (3, "x " * 100_000, 9)], "doc_id long, text string, _raw int")
-    assert all(0 <= r["score"] <= 1 for r in model.scored(odd.drop("_raw")).collect())
+    odd = odd.selectExpr("*", "1 AS _features", "'x' AS _MARGIN", "2 AS _score", "'y' AS score")
+    assert all(0 <= r["score"] <= 1 and (r["_raw"], r["_features"], r["_MARGIN"], r["_score"]) == (9, 1, "x", 2)
+               for r in model.scored(odd).collect())
     none = toxicity.fit(docs, docs.select("doc_id", "toxic").limit(0), ~toxicity.held_out())
     assert {r["score"] for r in none.scored(odd).collect()} == {0.0}
 
