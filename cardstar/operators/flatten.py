@@ -10,7 +10,7 @@ from cardstar.functions.parse import (
 from cardstar.specs import CARDS, TRANSACTIONS, USERS, FeedSpec, Leaf
 
 # Columns copied unchanged from a landing row to its bronze row.
-CARRIED = ("file_name", "file_modified_at", "run_as_of")
+CARRIED = ("file_name", "file_modified_at", "run_as_of", "damaged")
 
 
 def typed_leaf(leaf: Leaf, raw: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardstar.specs import FeedSpec
 
@@ -29,26 +30,26 @@ def with_file_columns(df: DataFrame, path_segments: int = 4) -> DataFrame:
         *df.columns)
 
 
-def json_scan(spark: SparkSession, landing_root: str, spec: FeedSpec, multiline: bool = True) -> DataFrame:
-    """Batch read of every landed file of a feed. Malformed (truncated) files yield no rows."""
-    reader = (spark.read.schema(spec.raw_schema()).option("multiLine", multiline)
-              .option("mode", "DROPMALFORMED"))
-    return with_file_columns(reader.json(landing_glob(landing_root, spec)))
-
-
 def incremental_ingest(spark: SparkSession, landing_root: str, spec: FeedSpec, multiline: bool = True,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, keep_damaged: bool = False) -> DataFrame:
     """A stream of the records of files no earlier run of the same checkpoint has taken.
 
     Duplicate records are kept. Files are tracked by path, so a re-upload needs a new
     name. Multi-line JSON cannot be split, so each file is one task; JSON Lines
     (``multiline=False``) splits large files across tasks.
+
+    A file that arrives cut off gives no records. With ``keep_damaged`` it gives rows that
+    are marked ``damaged`` instead, so that the file can be reported and sent again.
     """
-    reader = (spark.readStream.schema(spec.raw_schema()).option("multiLine", multiline)
-              .option("mode", "DROPMALFORMED"))
+    schema, broken = spec.raw_schema(), "_corrupt_record"
+    reader = spark.readStream.option("multiLine", multiline)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return with_file_columns(reader.json(landing_glob(landing_root, spec)))
+    if not keep_damaged:
+        return with_file_columns(reader.schema(schema).option("mode", "DROPMALFORMED").json(landing_glob(landing_root, spec)))
+    rows = (reader.schema(StructType([*schema.fields, StructField(broken, StringType())]))
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", broken).json(landing_glob(landing_root, spec)))
+    return with_file_columns(rows).withColumn("damaged", F.col(broken).isNotNull()).drop(broken)
 
 
 def stream_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -103,11 +104,3 @@ def landing_inventory(spark: SparkSession, landing_root: str, path_segments: int
     return listing.select(F.split(name, "/").getItem(1).alias("source"), name.alias("file_name"),
                           F.col("modificationTime").alias("modified_at"),
                           F.col("length").alias("size_bytes"))
-
-
-def stage_table(spark: SparkSession, source: str, target: str, checkpoint: str,
-                trigger: dict | None = None) -> StreamingQuery:
-    """Keep an unchanged incremental copy of a Parquet table: rows appended to
-    ``source`` since the last run are appended to ``target`` exactly once."""
-    schema = spark.read.parquet(source).schema
-    return stream_append(table_stream(spark, source, schema), target, checkpoint, trigger)

@@ -209,3 +209,21 @@ def test_leftovers_are_no_table(spark, tmp_path):
     assert table.rows() is None
     assert create_if_absent(table, spark.range(5)) and not create_if_absent(table, spark.range(9))
     assert table.rows().count() == 5
+
+
+def test_damaged_files_wait_beside_bronze(spark, tmp_path):
+    base, feeds = str(tmp_path), {spec.source: [] for spec in FEEDS}
+    _land_until(base, RUNS[0], feeds)
+    path = f"{base}/landing/users/2024-03-01/users-1.json"
+    whole = open(path).read()
+    stamp = os.stat(path).st_mtime
+    for name, text in (("users-1.json", whole[:-40]), ("again.json", whole)):  # cut off inside its last record, then sent again
+        with open(f"{os.path.dirname(path)}/{name}", "w") as file:
+            file.write(text)
+        os.utime(f"{os.path.dirname(path)}/{name}", (stamp, stamp))
+    load = DailyLoad(spark, f"{base}/landing", f"{base}/daily", silver="damaged_silver", gold="damaged_gold")
+    load.run(RUNS[0])
+    assert [r.file_name for r in load.damaged_files(USERS).collect()] == ["landing/users/2024-03-01/users-1.json"]
+    assert {r.file_name for r in load.table("bronze_users").collect()} == {"landing/users/2024-03-01/again.json"}
+    assert load.table("bronze_users").count() == 4 and load.damaged_files(CARDS).count() == 0
+    assert load.table("customers_data").count() == 2
