@@ -9,17 +9,16 @@ corpus, and equal stretches of that order are the shards.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from cardstar.llm.tables import free_name, stored
 
 BUCKET_BYTES = 16 << 20
-TASK_BUCKETS = 4
 # With fewer buckets a small corpus would keep only a few tasks busy.
 LEAST_BUCKETS = 64
 
@@ -41,27 +40,30 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 20240301, text
     docs = docs.drop("shard", "slot")
     rows, total = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(text_bytes(text)), F.lit(0))).first()
     buckets = max(LEAST_BUCKETS, math.ceil(total / bucket_bytes))
-    bucket, row, place, of, offset, at = (free_name(docs, x) for x in ("_bucket", "_row", "_place", "_of", "_offset", "_at"))
+    bucket, row, at, of, offset, order = (free_name(docs, x) for x in ("_bucket", "_row", "_at", "_of", "_offset", "_order"))
     scattered = (docs.withColumn(row, F.xxhash64(F.lit(seed), *[F.col(f"`{x}`") for x in docs.columns]))
                  .withColumn(bucket, F.pmod(row, F.lit(buckets))))
     # Where each bucket begins in the whole order takes the rows' hashes only.
     earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stored(scattered.groupBy(bucket).agg(F.count(F.lit(1)).alias("n"))
-                     .select(F.col(bucket).alias(of), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(offset)), "bucket-offsets")
+    sizes = scattered.groupBy(bucket).agg(F.count(F.lit(1)).alias("n")).select(
+        F.col(bucket).alias("bucket"), "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
 
-    def fisher_yates(group: pa.Table) -> pa.Table:
-        # A fixed order first: rows arrive in the order the network delivered them.
-        group = group.sort_by([(row, "ascending"), (text, "ascending")])
-        order = np.random.default_rng([seed, group[bucket][0].as_py()]).permutation(group.num_rows)
-        return group.take(pa.array(order)).append_column(place, pa.array(np.arange(group.num_rows, dtype=np.int64)))
+    def fisher_yates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for number, n, offset in frame.itertuples(index=False):
+                order = np.arange(n, dtype=np.int32)
+                np.random.default_rng([seed, number]).shuffle(order)
+                yield pd.DataFrame({"bucket": [number], "offset": [offset], "order": [order]})
 
-    schema = StructType([*scattered.schema.fields, StructField(place, LongType())])
-    shuffled = scattered.repartition(math.ceil(buckets / TASK_BUCKETS), bucket).groupBy(bucket).applyInArrow(fisher_yates, schema)
-    return (shuffled.join(offsets, F.col(bucket) == F.col(of))
-            .withColumn(at, F.col(offset) + F.col(place))
+    orders = stored(sizes.mapInPandas(fisher_yates, "bucket long, offset long, order array<int>"), "bucket-orders").select(
+        F.col("bucket").alias(of), F.col("offset").alias(offset), F.col("order").alias(order))
+    # Texts stay where the first pass put them: each row looks its new place up by its place among the bucket's hashes.
+    placed = scattered.withColumn(at, F.row_number().over(Window.partitionBy(bucket).orderBy(row)) - 1)
+    return (placed.join(orders, F.col(bucket) == F.col(of))
+            .withColumn(at, F.col(offset) + F.get(order, F.col(at)))
             .withColumn("shard", F.expr(f"`{at}` * {shards} div {max(rows, 1)}").cast("int"))
             .withColumn("slot", F.expr(f"`{at}` - (shard * {rows}L + {shards - 1}) div {shards}"))
-            .drop(bucket, row, place, of, offset, at))
+            .drop(bucket, row, at, of, offset, order))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
