@@ -273,7 +273,7 @@ def star_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def fact_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per link: facts, linked, null, dangling keys, and links to the wrong business key."""
     wh = Warehouse(spark, folder)
-    fact = wh.fact_transactions
+    fact = wh.published("fact_transactions")  # written once; each link then reads two of its columns
     frames = []
     for link in FACT_LINKS:
         dim = wh.dimension(link.dimension).select(F.col("surrogate_key").alias("_sk"),

@@ -185,13 +185,14 @@ def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids sent more than once, and whether the copies agree."""
     rows = Warehouse(spark, folder).transactions.drop("run_as_of")
     content = [c for c in rows.columns if c not in ("file_name", "file_modified_at")]
-    keyed = rows.where(F.col("transaction_id").isNotNull())
-    return (keyed.groupBy("transaction_id").agg(
+    # Most ids are sent once; only the others are compared.
+    repeated = (rows.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count()
+                .where("count > 1").select("transaction_id"))
+    return (rows.join(repeated, "transaction_id", "left_semi").groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("file_name").alias("files"),
         F.count_distinct("amount").alias("amounts"),
         F.min("file_modified_at").alias("first_landed"), F.max("file_modified_at").alias("last_landed"),
         F.count_distinct(F.struct(*content)).alias("_distinct"))
-        .where(F.col("rows") > 1)
         .select("transaction_id", "rows", "files", "amounts", "first_landed", "last_landed",
                 (F.col("rows") - F.col("_distinct")).alias("exact_repeats")))
 
