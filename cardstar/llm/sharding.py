@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cardstar.llm.tables import free_name, stored
 
 BUCKET_BYTES = 16 << 20
+TASK_BUCKETS = 8
 # With fewer buckets a small corpus would keep only a few tasks busy.
 LEAST_BUCKETS = 64
 
@@ -58,7 +59,8 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 20240301, text
     orders = stored(sizes.mapInPandas(fisher_yates, "bucket long, offset long, order array<int>"), "bucket-orders").select(
         F.col("bucket").alias(of), F.col("offset").alias(offset), F.col("order").alias(order))
     # Texts stay where the first pass put them: each row looks its new place up by its place among the bucket's hashes.
-    placed = scattered.withColumn(at, F.row_number().over(Window.partitionBy(bucket).orderBy(row)) - 1)
+    tasks = max(LEAST_BUCKETS, math.ceil(buckets / TASK_BUCKETS))
+    placed = scattered.repartition(tasks, bucket).withColumn(at, F.row_number().over(Window.partitionBy(bucket).orderBy(row)) - 1)
     return (placed.join(orders, F.col(bucket) == F.col(of))
             .withColumn(at, F.col(offset) + F.get(order, F.col(at)))
             .withColumn("shard", F.expr(f"`{at}` * {shards} div {max(rows, 1)}").cast("int"))
