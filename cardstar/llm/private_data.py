@@ -259,37 +259,43 @@ class PrivateDataModel:
         return docs.withColumn(text, clean(text))
 
 
-def fit(docs: DataFrame, text: str = "text", sample_rows: int = 4000, precision: float = 0.98, trees: int = 20) -> PrivateDataModel:
-    """Learn from about ``sample_rows`` texts, chosen by their hash, with made-up values written into them.
+def fit(docs: DataFrame, text: str = "text", values: int = 32_000, precision: float = 0.98, trees: int = 20) -> PrivateDataModel:
+    """Learn from every text, with made-up values written into it: one each, and up to eight where that gives
+    fewer than ``values`` in all.
 
-    That bounds the fit, not what is searched. A third of the examples sets the thresholds: each kind's is the
-    lowest from which at least ``precision`` of them are private. Without texts, only strict formats are found.
+    A third of the texts sets the thresholds: each kind's is the lowest margin, in steps of 0.001, from which at
+    least ``precision`` of their examples are private. Without texts, only strict formats are found. Equal examples
+    are counted and learnt once with that weight, so the trees meet far fewer rows than the corpus has.
     """
-    rows = docs.where(F.length(text) > 0).count()
-    share = min(1.0, sample_rows / max(rows, 1))
-    chosen = docs.where((F.length(text) > 0) & (F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000))
+    texts = docs.where(F.length(text) > 0)
+    each = min(8, -(-values // max(texts.count(), 1)))
 
     @F.pandas_udf("array<struct<values:array<double>,private:double>>")
     def learnt(texts: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series([examples(t, seed) for t, seed in zip(texts, seeds)])
+        return pd.Series([examples(t, seed, each) for t, seed in zip(texts, seeds)])
 
     seed = F.pmod(F.xxhash64(text, F.lit(1)), F.lit(1 << 31))
-    known = stored(chosen.select(F.col(text).alias("text"), seed.alias("seed")).distinct()
-                   .select((F.col("seed") % 3).alias("fold"), F.explode(learnt("text", "seed")).alias("x")).select("fold", "x.*"),
+    known = stored(texts.select((seed % 3 == 0).alias("held"), F.explode(learnt(F.col(text), seed)).alias("x"))
+                   .groupBy("held", "x.values", "x.private").agg(F.count(F.lit(1)).cast("double").alias("weight")),
                    "private-data-examples")
-    if known.where("fold != 0").agg(F.count_distinct("private")).first()[0] < 2:
+    if known.where("NOT held").agg(F.count_distinct("private")).first()[0] < 2:
         return PrivateDataModel([], {})
-    ready = known.withColumn("features", array_to_vector("values"))
-    fitted = GBTClassifier(labelCol="private", maxIter=trees, maxDepth=5, stepSize=0.3, seed=7).fit(ready.where("fold != 0"))
+    ready = known.where("NOT held").withColumn("features", array_to_vector("values"))
+    fitted = GBTClassifier(labelCol="private", weightCol="weight", maxIter=trees, maxDepth=5, stepSize=0.3, seed=7).fit(ready)
     model = PrivateDataModel([(w, tree_of(t._call_java("rootNode"))) for w, t in zip(fitted.treeWeights, fitted.trees)], {})
-    held = known.where("fold = 0").toPandas()  # as bounded as the sample
-    values = np.stack(held["values"]) if len(held) else np.zeros((0, 1))
-    margins, private = model.margins(values), held["private"].to_numpy()
-    for i, kind in enumerate(KINDS):
-        own = np.flatnonzero(values[:, i] == 1) if len(held) else np.zeros(0, int)
-        order = own[np.argsort(-margins[own])]
-        good = np.flatnonzero(np.cumsum(private[order]) >= precision * np.arange(1, len(order) + 1))
-        model.thresholds[kind] = float(margins[order[good[-1]]]) if len(good) else np.inf
+
+    @F.pandas_udf("long")
+    def step(rows: pd.Series) -> pd.Series:
+        return pd.Series(np.floor(model.margins(np.stack(rows)) * 1000).astype("int64") if len(rows) else [], dtype="int64")
+
+    kind = F.array_position(F.slice("values", 1, len(KINDS)), F.lit(1.0)) - 1
+    # One row for each kind and step, however large the corpus is.
+    steps = (known.where("held").groupBy(kind.alias("kind"), step("values").alias("step"))
+             .agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("private")).alias("private")).toPandas())
+    for i, name in enumerate(KINDS):
+        own = steps[steps["kind"] == i].sort_values("step", ascending=False)
+        good = own["step"][own["private"].cumsum() >= precision * own["n"].cumsum()]
+        model.thresholds[name] = float(good.iloc[-1]) / 1000 if len(good) else np.inf
     return model
 
 

@@ -64,6 +64,16 @@ def test_spans_beside_the_strict_ones(spark, model):
     assert (clean[3], clean[4], clean[5]) == (None, "", texts[5])
 
 
+def test_every_text_is_learnt_from(spark, monkeypatch, tmp_path):
+    def seen(text, seed, values):  # each text leaves a mark
+        (tmp_path / text).touch()
+        return [{"values": [1.0, 0.0, 0.0, 0.0, float(seed % 2)], "private": float(seed % 2)}]
+
+    monkeypatch.setattr(private_data, "examples", seen)
+    private_data.fit(spark.range(9000).selectExpr("concat('t', id) AS text"), trees=1)
+    assert len(list(tmp_path.iterdir())) == 9000
+
+
 def test_without_texts_only_strict_spans(spark, documents, no_documents):
     model = private_data.fit(no_documents)
     assert model.found(no_documents).collect() == []
