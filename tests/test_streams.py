@@ -3,7 +3,9 @@
 import json
 import os
 
-from cardstar.sources.landing import drain_available
+from pyspark.sql import functions as F
+
+from cardstar.sources.landing import drain_available, landing_inventory, with_file_columns
 from cardstar.sources.tables import KeyedTable
 from cardstar.streaming.jobs import stream_scd1
 
@@ -48,3 +50,13 @@ def test_many_small_files_make_few_batches(spark, tmp_path):
     drain_available(query)
     assert len(os.listdir(f"{base}/table/changes")) == 1
     assert {r.customer_id: r.address for r in table.rows().collect()} == {1: "19"} | {i + 2: "x" for i in range(20)}
+
+
+def test_file_names_are_read_without_a_pattern(spark, tmp_path):
+    base = str(tmp_path)
+    land(base, "a b.json", 1_709_258_400, [("1", "F", "x"), ("2", "M", "y")])
+    rows = with_file_columns(spark.read.json(f"{base}/landing/users/*/"))
+    assert {r.file_name for r in rows.select("file_name").collect()} == {"landing/users/2024-03-01/a%20b.json"}
+    assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()  # a search in every row's path is slow
+    listed = landing_inventory(spark, f"{base}/landing").select("source", F.col("size_bytes") > 0).collect()
+    assert [tuple(r) for r in listed] == [("users", True)]
