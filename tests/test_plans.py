@@ -2,8 +2,9 @@
 
 import pytest
 
-from cardstar.jobs import gold, landing, monitoring, parsing, reports, silver
+from cardstar.jobs import audits, gold, landing, monitoring, parsing, reports, silver
 from cardstar.operators.scd1 import latest_per_key
+from cardstar.specs import TRANSACTIONS
 
 JOBS = [parsing.flatten_transactions, parsing.parse_id_text, parsing.unparseable_field_report,
         silver.silver_load_all, silver.silver_merchants_scd1, silver.batch_change_summary,
@@ -30,3 +31,10 @@ def test_latest_per_key_limits_before_shuffle(spark):
     plan = _plan(latest_per_key(df, ["k"], ["v"]))
     exchange = plan.index("Exchange")
     assert "WindowGroupLimit" in plan[exchange:], plan
+
+
+def test_restatements_sort_only_after_the_shuffle(spark, tmp_path):
+    spark.createDataFrame([], TRANSACTIONS.feed_schema()).write.parquet(f"{tmp_path}/txn_feed.parquet")
+    plan = _plan(audits.monthly_spend_restatements(spark, str(tmp_path)))
+    scan = plan[plan.rindex("Exchange"):]
+    assert "FileScan" in scan and "Sort" not in scan and "WindowGroupLimit" not in scan, plan
