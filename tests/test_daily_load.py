@@ -9,6 +9,7 @@ transaction id.
 import datetime as dt
 import json
 import os
+import threading
 from dataclasses import replace
 
 import pytest
@@ -159,6 +160,42 @@ def test_daily_runs_failures_and_backlog_give_the_same_tables(spark, tmp_path, m
     assert fact.where(F.col("transaction_id") == 100).select("amount").first()[0] == 10.0
 
 
+def test_runs_of_a_backlog_overlap(spark, tmp_path, monkeypatch):
+    base, feeds, started = str(tmp_path), {spec.source: [] for spec in FEEDS}, threading.Event()
+    for run in RUNS:
+        _land_until(base, run, feeds)
+    warehouse = lambda: DailyLoad(spark, f"{base}/landing", f"{base}/daily", silver="overlap_silver", gold="overlap_gold")
+    silver, fact = DailyLoad.load_silver, DailyLoad.load_fact
+
+    def load_silver(self, as_of, sources):
+        if as_of == RUNS[2]:
+            started.set()
+        return silver(self, as_of, sources)
+
+    def load_fact(self, as_of, sources):
+        if as_of == RUNS[1]:
+            assert started.wait(60)  # the next run's silver tables don't wait for this run's facts
+            raise RuntimeError("made up for the test")
+        return fact(self, as_of, sources)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DailyLoad, "load_silver", load_silver)
+        patch.setattr(DailyLoad, "load_fact", load_fact)
+        with pytest.raises(RuntimeError):
+            warehouse().run(RUNS[-1])
+    load = warehouse()
+    assert load.last == RUNS[0]
+    assert load.table("dim_cards").agg(F.max("start_date")).first()[0] == RUNS[1]  # no later versions than the facts wait for
+    load.run(RUNS[-1])
+    wh = _one_pass(spark, f"{base}/feeds", feeds)
+    columns = {name: getattr(wh, name).columns for name in TABLES}
+    assert _contents(load.table, columns) == _contents(lambda name: getattr(wh, name), columns)
+    whole = DailyLoad(spark, f"{base}/landing", f"{base}/whole", silver="whole_silver", gold="whole_gold")
+    whole.run(RUNS[-1])
+    log = ["run_as_of", "table_name", "records_processed", "status"]
+    assert _sorted(load.run_log().where("run NOT LIKE '%failed'"), log) == _sorted(whole.run_log(), log)
+
+
 def test_a_source_joins_later(spark, tmp_path):
     base, feeds = str(tmp_path), {spec.source: [] for spec in FEEDS}
     for run in RUNS[:2]:
